@@ -22,7 +22,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
     Any other failure (corrupt files, permissions, wrong format) is raised.
     """
     try:
-        df = spark.read.format(fmt).options(**options).load(path)
+        reader = spark.read.format(fmt).options(**options)
+        if fmt != "parquet":
+            reader = reader.schema(schema)
+        df = reader.load(path)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], schema)
