@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
+def batch_path(root: str, batch_id: int, key: str = "batch_id") -> str:
+    return f"{root.rstrip('/')}/{key}={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", **options) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", key: str = "batch_id",
+                **options) -> None:
     """Write (or rewrite) one batch folder."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(batch_path(root, batch_id))
+    df.write.mode("overwrite").format(fmt).options(**options).save(batch_path(root, batch_id, key))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
+def committed_batches(spark: SparkSession, root: str, key: str = "batch_id") -> list[int]:
     """Batch ids under ``root`` whose folder has a commit marker."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
@@ -34,7 +35,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
+        if status.isDirectory() and name.startswith(key + "="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
