@@ -86,7 +86,7 @@ def approx_distinct_senders(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("batch_id").agg(F.approx_count_distinct(SENDER, rsd).alias("senders"))
 
 
-def sender_amount_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def sender_amount_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of non-NULL, non-NaN amounts per sender.
 
     ``percentile_approx`` keeps a bounded quantile sketch per sender and

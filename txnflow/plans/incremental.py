@@ -11,8 +11,9 @@ batches, never by rows) and writes:
 * ``results/batch_id=<b>`` - their statistics, one headered CSV per batch;
 * ``ledger/batch_id=<b>``  - one PROCESSED or ERROR row per object, last.
 
-Partitions are overwritten one batch at a time (dynamic overwrite), so a
-rerun of a batch replaces its own outputs only.
+A backfill writes a fresh root; a rerun of one batch is a
+:class:`txnflow.plans.processing.BatchPipeline` run, which replaces that
+batch's folders only.
 """
 
 from __future__ import annotations
@@ -28,24 +29,32 @@ from txnflow.sinks.results import CSV_WRITE
 from txnflow.tables import Tables
 
 SENDER = stats.SENDER
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root: str) -> str:
-    """Write per-batch cumulative state, results and ledger rows under ``root``."""
-    root = root.rstrip("/")
+def running_batch_states(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """Cumulative ``(n, total, m2)`` per batch and sender present in the batch."""
     rows = stats.with_batch_id(validation.transaction_rows(records), objects)
-    running = stats.stats_state_by_batch(stats.sender_states(rows, ["batch_id"]))
-    (
-        running.repartition("batch_id")
-        .write.mode("overwrite").options(**_DYNAMIC)
-        .partitionBy("batch_id").parquet(f"{root}/state")
-    )
-    state = spark.read.parquet(f"{root}/state")
-    results = state.select("batch_id", SENDER, *moments.measures_from_state(F.col("n"), F.col("total"), F.col("m2")))
+    return stats.stats_state_by_batch(stats.sender_states(rows, ["batch_id"]))
+
+
+def write_states(running: DataFrame, root: str) -> None:
+    """One state folder per batch (``state/batch_id=<b>``)."""
+    running.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/state")
+
+
+def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root: str) -> DataFrame:
+    """Write per-batch cumulative state, results and ledger rows under ``root``.
+
+    Returns the cumulative states, kept cached for the caller. The results
+    and ledger folders are written after the state, the ledger last.
+    """
+    root = root.rstrip("/")
+    running = running_batch_states(objects, records).persist()
+    write_states(running, root)
+    results = running.select("batch_id", SENDER, *moments.measures_from_state(F.col("n"), F.col("total"), F.col("m2")))
     (
         results.repartition("batch_id")
-        .write.mode("overwrite").options(**_DYNAMIC).options(**CSV_WRITE)
+        .write.mode("overwrite").options(**CSV_WRITE)
         .partitionBy("batch_id").csv(f"{root}/results")
     )
     status = validation.file_status(records, objects).join(
@@ -58,12 +67,8 @@ def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root:
         F.current_timestamp().alias("recorded_at"),
         "batch_id",
     )
-    (
-        ledger_rows.repartition("batch_id")
-        .write.mode("overwrite").options(**_DYNAMIC)
-        .partitionBy("batch_id").parquet(f"{root}/ledger")
-    )
-    return root
+    ledger_rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/ledger")
+    return running
 
 
 def final_state(state: DataFrame) -> DataFrame:
@@ -75,15 +80,13 @@ def final_state(state: DataFrame) -> DataFrame:
 def stats_state_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative per-sender state after each batch, written one partition per batch."""
     t = Tables(spark, folder)
-    root = backfill(spark, t.landed_objects, t.landed_records, new_work_dir(spark, "incremental"))
-    state = spark.read.parquet(f"{root}/state")
-    return state.select(F.col("batch_id").cast("bigint"), SENDER, "n", "total", "m2")
+    running = running_batch_states(t.landed_objects, t.landed_records).persist()
+    write_states(running, new_work_dir(spark, "states"))
+    return running.select("batch_id", SENDER, "n", "total", "m2")
 
 
 def incremental_stats_run(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics after running every batch in order, each from the state before it."""
     t = Tables(spark, folder)
-    root = backfill(spark, t.landed_objects, t.landed_records, new_work_dir(spark, "incremental"))
-    return moments.to_measures(final_state(spark.read.parquet(f"{root}/state")), [SENDER])
-
-
+    running = backfill(spark, t.landed_objects, t.landed_records, new_work_dir(spark, "incremental"))
+    return moments.to_measures(final_state(running), [SENDER])
