@@ -30,6 +30,10 @@ from txnflow.tables import Tables
 
 SENDER = stats.SENDER
 
+# Per-batch folders are many small files: commit each task's files when the
+# task commits instead of renaming every file in one pass at job commit.
+_MANY_FOLDERS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def running_batch_states(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Cumulative ``(n, total, m2)`` per batch and sender present in the batch."""
@@ -39,7 +43,11 @@ def running_batch_states(objects: DataFrame, records: DataFrame) -> DataFrame:
 
 def write_states(running: DataFrame, root: str) -> None:
     """One state folder per batch (``state/batch_id=<b>``)."""
-    running.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/state")
+    (
+        running.repartition("batch_id")
+        .write.mode("overwrite").options(**_MANY_FOLDERS)
+        .partitionBy("batch_id").parquet(f"{root}/state")
+    )
 
 
 def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root: str) -> DataFrame:
@@ -54,7 +62,7 @@ def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root:
     results = running.select("batch_id", SENDER, *moments.measures_from_state(F.col("n"), F.col("total"), F.col("m2")))
     (
         results.repartition("batch_id")
-        .write.mode("overwrite").options(**CSV_WRITE)
+        .write.mode("overwrite").options(**CSV_WRITE).options(**_MANY_FOLDERS)
         .partitionBy("batch_id").csv(f"{root}/results")
     )
     status = validation.file_status(records, objects).join(
@@ -67,7 +75,11 @@ def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root:
         F.current_timestamp().alias("recorded_at"),
         "batch_id",
     )
-    ledger_rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/ledger")
+    (
+        ledger_rows.repartition("batch_id")
+        .write.mode("overwrite").options(**_MANY_FOLDERS)
+        .partitionBy("batch_id").parquet(f"{root}/ledger")
+    )
     return running
 
 
