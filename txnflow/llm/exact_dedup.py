@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm import fuse_filter
-from txnflow.llm.tables import stored
+from txnflow.llm.tables import rows_of, stored
 
 SHARDS = 64
 GROUP = "text_sha256 string, check long, keep_id long, group_size long"
@@ -90,7 +90,7 @@ def same_bytes(documents: DataFrame, digests: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     candidates = documents.select(F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("check"), text.alias("bytes"))
-    texts = candidates.join(digests.select("text_sha256", "check"), ["text_sha256", "check"], "left_semi").distinct()
+    texts = rows_of(candidates, digests.select("text_sha256", "check")).distinct()
     return texts.groupBy("text_sha256", "check").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1").drop("texts")
 
 

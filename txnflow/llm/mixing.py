@@ -127,12 +127,19 @@ def narrowed(rows: DataFrame, cut: DataFrame, width: float) -> DataFrame:
     )
 
 
+def document_copies(documents: DataFrame, **options) -> DataFrame:
+    """How often a mix takes each row: doc_id, source_key, size, source_size, target and copies."""
+    sizes = documents.select("doc_id", F.col("source").alias("source_key"), word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes, "mix-sizes")
+    return copies_to_take(sizes, source_targets(sizes), **options)
+
+
 def mixed_sizes(documents: DataFrame, **options) -> DataFrame:
     """What a mix takes of each document: doc_id, size, source_size, target and taken, in words.
 
     Null texts have no words and null is a source of its own. An empty table
     gives an empty result; repeated rows are treated alike.
     """
-    sizes = stored(documents.select("doc_id", F.col("source").alias("source_key"), word_count(F.col("text")).alias("size")), "mix-sizes")
-    rows = copies_to_take(sizes, source_targets(sizes), **options)
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+    return document_copies(documents, **options).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.llm import exact_dedup, mixing, packing
+from txnflow.llm import exact_dedup, jaccard, mixing, packing
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
 
@@ -27,3 +27,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 1024 tokens."""
     return packing.packed(read(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their distinct four-word shingles."""
+    return jaccard.similar_documents(read(spark, folder, "documents"), words=4, similarity=(85, 100))

@@ -44,3 +44,38 @@ def shuffle_parts(spark: SparkSession) -> int:
 def tokenizer_folder(folder: str | None = None) -> str:
     """The folder with public tokenizer files: the argument, or else TOKENIZER_DIR."""
     return folder or os.environ["TOKENIZER_DIR"]
+
+
+# Rows are screened by a broadcast set of hash buckets, of at most this many rows.
+BUCKETS = 1 << 19
+
+
+def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, where few of many wide rows are.
+
+    A plain semi join would shuffle every row once the keys are too many to be
+    broadcast. The hash buckets that hold a key have a fixed bound, so they are
+    broadcast first, and only rows in one of them are shuffled.
+    """
+    near, keys = in_buckets_of(rows, keys)
+    return near.join(keys, keys.columns, "left_semi")
+
+
+def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``keys``; as in :func:`rows_of`, few rows are shuffled for few keys."""
+    near, known = in_buckets_of(rows, keys)
+    return in_buckets_of(rows, keys, "left_anti")[0].unionByName(near.join(known, keys.columns, "left_anti"))
+
+
+def in_buckets_of(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> tuple[DataFrame, DataFrame]:
+    name = unused_name(rows, "hash_bucket")
+    bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(BUCKETS)).alias(name)
+    return rows.withColumn(name, bucket).join(F.broadcast(keys.select(bucket).distinct()), name, how).drop(name), keys
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``rows`` doesn't have."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
