@@ -32,9 +32,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source has its target share of words."""
+    """Repeat or leave out documents, so that each source has its target share of words.
+
+    Rows without a doc_id are left out.
+    """
     copies = unused_name(docs, "copies")
-    take = mixing.document_copies(docs).where("copies > 0").select("doc_id", F.col("copies").alias(copies))
+    take = mixing.document_copies(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
     repeated = docs.join(take, "doc_id").withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(docs.columns)
 

@@ -7,9 +7,10 @@ hash of what it has in each part, and sets that are similar meet in at least
 one. Sizes are cut into bands, so that k fits the sets compared: a set signs in
 its own band and, as the smaller partner, in the next one.
 
-Sets that meet are compared exactly. To find connected groups without comparing
-all members of a part with each other, they are first compared with the one
-that meets others most often; only what this leaves apart is compared in full.
+Sets that meet are compared exactly, unless counts of their shingles in 256
+ranges of hashes already rule out that they share enough. Each set is first
+compared with one other, the one that meets others most often; then, within
+each signature, with all sets that are still in another group.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ WORDS = 5
 SIMILARITY = (80, 100)
 # Signatures that a task holds before it sends them on.
 HELD_SIGNATURES = 2_000_000
+# A part with fewer shingles than this is shared by chance too often to sign for a set.
+PART_SHINGLES = 3
+# Sets of one signature are compared in blocks of about so many against as many.
+BLOCK = 512
 
 
 @cache
@@ -37,7 +42,8 @@ def bands(similar: int, of: int, size: int) -> tuple[tuple[int, int], ...]:
     """Size bands up to that of ``size``: the largest size in each, and its number of parts."""
     found, low = [], 1
     while True:
-        high = low * of // similar
+        # A band spans two steps of similarity, so that half of its sets have no partner in the next one.
+        high = low * of // similar * of // similar
         found.append((high, 2 * high * (of - similar) // (of + similar) + 1))
         if high >= size:
             return tuple(found)
@@ -49,25 +55,31 @@ def band_of(size: int, similarity: tuple[int, int]) -> int:
 
 
 def signatures(shingles: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
-    """Signatures of a sorted set in its own size band and in the next one.
+    """Signatures of a sorted set in its own size band, and in the next one if a partner can be there.
 
-    Parts in which a set has nothing say nothing. If so many are empty that no
-    other part needs to agree, the set also signs with twice as many parts.
+    Similar sets differ in fewer than ``needed`` parts. So a set may leave out
+    small parts while it signs for at least ``needed``: one of those agrees, and
+    having the same shingles it is large enough in the other set as well. A set
+    with too few large parts also signs with another division, down to parts of
+    one shingle.
     """
     own = band_of(len(shingles), similarity)
     out = []
-    for band in (own, own + 1):
-        limits = bands(*similarity, len(shingles) * 4 + 8)
-        parts = needed = limits[band][1]
+    limits = bands(*similarity, len(shingles) * 4 + 8)
+    similar, of = similarity
+    for band in (own, own + 1) if len(shingles) * of // similar > limits[own][0] else (own,):
+        needed = limits[band][1]
+        parts, least = needed + needed // 6 + 1, PART_SHINGLES
         while True:
             # Parts are ranges of hashes, so a sorted set has each part in one run.
             number = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
+            large = np.diff(np.append(starts, len(shingles))) >= least
             tag = np.uint64(band) << np.uint64(32) | np.uint64(parts)
-            out.append(mix(np.add.reduceat(mix(shingles), starts) + mix(number[starts] + (tag << np.uint64(20)))))
-            if len(starts) >= needed:
+            out.append(mix(np.add.reduceat(mix(shingles), starts) + mix(number[starts] + (tag << np.uint64(20))))[large])
+            if large.sum() >= needed:
                 break
-            parts *= 2
+            parts, least = needed if least > 1 else parts * 2, 1
     return np.concatenate(out)
 
 
@@ -77,15 +89,29 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total).astype(np.int64)[0]) if len(shingles) else 0
 
 
+def counts_by_range(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set are in each of 256 ranges of hashes; 255 stands for any larger count."""
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """False where counts by range show that two sets share too little: they share at most the smaller count of each range."""
+    similar, of = similarity
+    most = np.minimum(x, y)
+    at_most = most.sum(-1, dtype=np.int64)
+    return (of * at_most >= similar * (sizes + others - at_most)) | (most.max(-1) == 255)
+
+
 def described(documents: DataFrame, words: int) -> DataFrame:
-    """Each document's number of shingles and the id of its set."""
+    """Each document's number of shingles, the id of its set and the set's counts by range."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             sets = [shingle_set(text, words) for text in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "set_id": list(map(set_id, sets))})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "set_id": list(map(set_id, sets)), "counts": list(map(counts_by_range, sets))})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInPandas(describe, "doc_id long, n_shingles long, set_id long, counts binary")
 
 
 def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
@@ -94,17 +120,21 @@ def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> D
     Signatures travel as arrays, by the thousand, and nearly all of them turn
     out to belong to one set only.
     """
-    parts = 4 * shuffle_parts(documents.sparkSession)
+    parts = shuffle_parts(documents.sparkSession)
 
     def split(signed: list[np.ndarray], owners: list[int]) -> pd.DataFrame:
         keys = np.concatenate(signed)
-        owner = np.repeat(np.array(owners, np.int64), list(map(len, signed)))
+        owner = np.repeat(np.arange(len(owners)), list(map(len, signed)))
         part = (keys % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.arange(parts + 1))
-        cuts = [order[a:b] for a, b in zip(bounds, bounds[1:])]
-        used = [p for p, cut in enumerate(cuts) if len(cut)]
-        return pd.DataFrame({"part": used, "keys": [keys[cuts[p]].tobytes() for p in used], "owners": [owner[cuts[p]].tobytes() for p in used]})
+        rows = []
+        for number, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            if end > start:
+                cut = order[start:end]
+                used, times = np.unique(owner[cut], return_counts=True)
+                rows.append((number, packed_keys(keys[cut]), np.array(owners, np.int64)[used].tobytes(), times.astype(np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=["part", "keys", "owners", "times"])
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -126,22 +156,63 @@ def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> D
             yield split(signed, owners)
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-        owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
+        keys = unpacked_keys(b"".join(rows["keys"]))
+        times = np.frombuffer(b"".join(rows["times"]), np.uint32)
+        owners = np.repeat(np.frombuffer(b"".join(rows["owners"]), np.int64), times)
         order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
         shared = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        found = pd.DataFrame({"signature": keys[order][shared].astype(np.int64), "set_id": owners[order][shared]}).drop_duplicates()
-        found["members"] = found.groupby("signature")["set_id"].transform("size")
+        found = pd.DataFrame({"key": keys[order][shared].astype(np.int64), "set_id": owners[order][shared]}).drop_duplicates()
+        found.insert(0, "part", rows["part"].iloc[0])
+        found["members"] = found.groupby("key")["set_id"].transform("size")
         return found[found["members"] > 1]
 
-    sent = documents.select("text").mapInPandas(sign, "part int, keys binary, owners binary")
-    return sent.groupBy("part").applyInPandas(meet, "signature long, set_id long, members long")
+    sent = documents.select("text").mapInPandas(sign, "part int, keys binary, owners binary, times binary")
+    met = sent.groupBy("part").applyInPandas(meet, "part int, key long, set_id long, members long")
+    return met.select(F.struct("part", "key").alias("signature"), "set_id", "members")
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each key. Within its part that tells signatures apart; a rare clash costs one comparison."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_keys(stored_keys: bytes) -> np.ndarray:
+    out = np.zeros((len(stored_keys) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(stored_keys, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Those pairs (a, b) of set ids whose sets are similar enough, compared exactly."""
+def possible(pairs: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Those pairs (a, b) of set ids that their counts by range don't rule out."""
+
+    def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                x, y = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(-1, 256) for c in ("x", "y"))
+                yield rows.loc[may_be_similar(x, y, rows["m"].to_numpy(), rows["n"].to_numpy(), similarity), ["a", "b"]]
+
+    left = classes.select(F.col("set_id").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
+    right = classes.select(F.col("set_id").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("n"))
+    return pairs.join(left, "a").join(right, "b").mapInPandas(screen, "a long, b long")
+
+
+def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Those pairs (a, b) of set ids whose sets are similar enough, compared exactly.
+
+    The sets are made again from one text each, for the sets in ``pairs`` only.
+    """
     similar, of = similarity
+    involved = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    involved = stored(classes.join(involved, "set_id", "left_semi").select(F.col("first").alias("doc_id")), "involved")
+
+    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batches:
+            sets = [shingle_set(text, words) for text in chunk["text"]]
+            yield pd.DataFrame({"set_id": list(map(set_id, sets)), "shingles": [s.tobytes() for s in sets]})
+
+    texts = rows_of(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), involved)
+    sets = stored(texts.mapInPandas(sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "compared-sets")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -157,7 +228,44 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) ->
 
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(compare, "a long, b long")
+    found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(compare, "a long, b long")
+    return stored(found, "similar")
+
+
+def apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Signatures that sets of different groups share, with these sets: signature, set_id, component_id, members."""
+    placed = met.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    placed = placed.withColumn("component_id", F.coalesce("component_id", "set_id"))
+    sides = placed.groupBy("signature").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
+    return placed.join(sides.where("x <> y").select("signature"), "signature", "left_semi")
+
+
+def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of sets of different groups that share a signature and may be similar.
+
+    The sets of a signature are cut into chunks of about BLOCK, and each pair of
+    chunks is compared by itself, so no task needs all sets of a signature.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
+        sizes, group, ids = (rows[c].to_numpy() for c in ("n_shingles", "component_id", "set_id"))
+        found = [np.zeros((0, 2), np.int64)]
+        for at in rows.reset_index(drop=True).groupby("block").indices.values():
+            for k, i in enumerate(at[:-1]):
+                others = at[k + 1 :][group[at[k + 1 :]] != group[i]]
+                near = others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)] if len(others) else others
+                if len(near):
+                    found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], 1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    parts = 4 * shuffle_parts(placed.sparkSession)
+    chunks = F.ceil(F.col("members") / BLOCK).cast("int")
+    rows = placed.withColumn("chunk", F.pmod(F.xxhash64("set_id"), chunks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    block = F.xxhash64("signature", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    rows = rows.select(block.alias("block"), "set_id", "component_id").join(classes.select("set_id", "n_shingles", "counts"), "set_id")
+    return rows.groupBy(F.pmod("block", F.lit(parts))).applyInPandas(compare, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
@@ -170,35 +278,18 @@ def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tupl
     Repeated rows each have a row in the result; an empty table has none.
     """
     rows = stored(described(documents, words), "shingle-sets")
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"))
     classes = stored(classes, "equal-sets")
     met = stored(meetings(documents, words, similarity), "meetings")
 
-    involved = stored(classes.join(met.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.col("first").alias("doc_id")), "involved")
-
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in batches:
-            sets = [shingle_set(text, words) for text in chunk["text"]]
-            yield pd.DataFrame({"set_id": list(map(set_id, sets)), "shingles": [s.tobytes() for s in sets]})
-
-    texts = rows_of(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), involved.select("doc_id"))
-    sets = stored(texts.mapInPandas(sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "compared-sets")
-
     often = met.groupBy("set_id").agg(F.sum("members").alias("often"))
     centre = met.join(often, "set_id").groupBy("signature").agg(F.max(F.struct("often", "set_id")).alias("centre"))
-    star = met.join(centre, "signature").select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
-    star = stored(star.where("a <> b").distinct(), "pairs")
-    links = stored(verified(star, sets, similarity), "similar")
-
-    # Members of one signature that are still in different components are all compared.
-    group = components(links).withColumnRenamed("id", "set_id")
-    placed = met.join(group, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "set_id"))
-    apart = placed.groupBy("signature").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x <> y")
-    placed = stored(placed.join(apart.select("signature"), "signature", "left_semi").select("signature", "set_id", "component_id"), "apart")
-    other = placed.select("signature", F.col("set_id").alias("b"), F.col("component_id").alias("other"))
-    across = placed.withColumnRenamed("set_id", "a").join(other, "signature").where("component_id <> other and a < b").select("a", "b")
-    rest = stored(across.distinct().join(star, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(verified(rest, sets, similarity))
+    nearest = met.join(centre, "signature").groupBy("set_id").agg(F.max("centre").alias("centre"))
+    pairs = nearest.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b")
+    pairs = stored(possible(pairs, classes, similarity), "pairs")
+    links = verified(pairs, documents, classes, words, similarity)
+    rest = stored(possible_across(apart(met, components(links)), classes, similarity), "pairs")
+    links = links.unionByName(verified(rest, documents, classes, words, similarity))
 
     # In terms of documents: the smallest id of a set stands for it.
     named = classes.select(F.col("set_id").alias("a"), F.col("first").alias("first_a"))
