@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnflow.llm import exact_dedup, jaccard, mixing, packing
+from txnflow.llm import exact_dedup, jaccard, mixing, neighbours, packing
+from txnflow.llm import main_text as web
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
 
@@ -32,3 +34,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their distinct four-word shingles."""
     return jaccard.similar_documents(read(spark, folder, "documents"), words=4, similarity=(85, 100))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return web.main_text(read(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
