@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import exact_dedup, jaccard, mixing, neighbours, packing
+from txnflow.llm import exact_dedup, jaccard, licences, mixing, neighbours, packing
 from txnflow.llm import main_text as web
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
@@ -44,3 +44,8 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all."""
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts in all documents, with their coverage and spans."""
+    return licences.licence_matches(read(spark, folder, "documents"))
