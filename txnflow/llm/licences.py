@@ -54,7 +54,7 @@ class TemplateIndex:
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             keys = self.triples(words)
-            mixed = keys * 0x9E3779B97F4A7C15 % 2**61 if len(keys) else keys
+            mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             kept = {i + int(mixed[i : i + WINDOW].argmin()) for i in range(max(1, len(keys) - WINDOW + 1))} if len(keys) else set()
             for at in kept:
                 self.places.setdefault(int(keys[at]), []).append((number, at))
@@ -72,14 +72,17 @@ class TemplateIndex:
         for at in np.flatnonzero(np.isin(keys, self.keys)):
             for template, place in self.places[int(keys[at])]:
                 found.setdefault(template, []).append(int(at) - place)
-        return {t: [s for i, s in enumerate(sorted(set(v))) if not i or s > sorted(set(v))[i - 1] + BAND // 2] for t, v in found.items()}
+        for template, begins in found.items():
+            begins = np.unique(begins)
+            found[template] = begins[np.append(True, np.diff(begins) > BAND // 2)].tolist()
+        return found
 
 
 def aligned(template: np.ndarray, words: np.ndarray, start: int) -> list[int]:
     """Positions in ``words`` of the template's words in the best alignment in a band around ``start``; matches only."""
     width = 2 * BAND + 1
     offsets = np.arange(width)
-    score, history = np.where(offsets >= 0, 0.0, 0.0), []
+    score, history = np.zeros(width), []
     for i, word in enumerate(template):
         at = start + i - BAND + offsets
         inside = (at >= 0) & (at < len(words))
