@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import components
-from txnflow.llm.shingles import mix, shingle_set
+from txnflow.llm.shingles import mix, packed_keys, shingle_set, unpacked_keys
 from txnflow.llm.tables import rows_of, shuffle_parts, stored
 
 WORDS = 5
@@ -172,17 +172,6 @@ def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> D
     return met.select(F.struct("part", "key").alias("signature"), "set_id", "members")
 
 
-def packed_keys(keys: np.ndarray) -> bytes:
-    """The upper 48 bits of each key. Within its part that tells signatures apart; a rare clash costs one comparison."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-
-
-def unpacked_keys(stored_keys: bytes) -> np.ndarray:
-    out = np.zeros((len(stored_keys) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(stored_keys, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
-
-
 def possible(pairs: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Those pairs (a, b) of set ids that their counts by range don't rule out."""
 

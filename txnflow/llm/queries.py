@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import exact_dedup, jaccard, licences, mixing, neighbours, packing
+from txnflow.llm import exact_dedup, jaccard, language_model, licences, mixing, neighbours, packing
 from txnflow.llm import main_text as web
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
@@ -49,3 +49,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts in all documents, with their coverage and spans."""
     return licences.licence_matches(read(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a bigram model of nine tenths of them."""
+    return language_model.scored_documents(read(spark, folder, "documents"))
