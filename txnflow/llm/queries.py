@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import exact_dedup, jaccard, language_model, licences, mixing, neighbours, packing
+from txnflow.llm import exact_dedup, jaccard, language_model, licences, mixing, neighbours, packing, repeated_text
 from txnflow.llm import main_text as web
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
@@ -54,3 +54,8 @@ def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a bigram model of nine tenths of them."""
     return language_model.scored_documents(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur again."""
+    return repeated_text.without_repeats(read(spark, folder, "documents"))
