@@ -35,6 +35,7 @@ HELD_SIGNATURES = 2_000_000
 PART_SHINGLES = 3
 # Sets of one signature are compared in blocks of about so many against as many.
 BLOCK = 512
+SPREAD = 8
 
 
 @cache
@@ -77,7 +78,8 @@ def signatures(shingles: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
             large = np.diff(np.append(starts, len(shingles))) >= least
             tag = np.uint64(band) << np.uint64(32) | np.uint64(parts)
             out.append(mix(np.add.reduceat(mix(shingles), starts) + mix(number[starts] + (tag << np.uint64(20))))[large])
-            if large.sum() >= needed:
+            # With so many parts, every shingle signs by itself.
+            if large.sum() >= needed or parts >= 1 << 31:
                 break
             parts, least = needed if least > 1 else parts * 2, 1
     return np.concatenate(out)
@@ -222,11 +224,14 @@ def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words:
 
 
 def apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Signatures that sets of different groups share, with these sets: signature, set_id, component_id, members."""
+    """Signatures that sets of different groups share, with these sets: signature, set_id, component_id, members, one.
+
+    ``one`` is the same set for all rows of a signature.
+    """
     placed = met.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "set_id"))
-    sides = placed.groupBy("signature").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-    return placed.join(sides.where("x <> y").select("signature"), "signature", "left_semi")
+    sides = placed.groupBy("signature").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"), F.min("set_id").alias("one"))
+    return placed.join(sides.where("x <> y").select("signature", "one"), "signature")
 
 
 def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
@@ -234,13 +239,20 @@ def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int
 
     The sets of a signature are cut into chunks of about BLOCK, and each pair of
     chunks is compared by itself, so no task needs all sets of a signature.
+    Similar sets share many signatures. Those with a set in common are dealt to
+    SPREAD tasks, where most of the repeated work shows and is left out.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
         sizes, group, ids = (rows[c].to_numpy() for c in ("n_shingles", "component_id", "set_id"))
         found = [np.zeros((0, 2), np.int64)]
+        seen = set()
         for at in rows.reset_index(drop=True).groupby("block").indices.values():
+            at = at[np.argsort(ids[at])]
+            if (members := ids[at].tobytes()) in seen:
+                continue
+            seen.add(members)
             for k, i in enumerate(at[:-1]):
                 others = at[k + 1 :][group[at[k + 1 :]] != group[i]]
                 near = others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)] if len(others) else others
@@ -253,8 +265,9 @@ def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int
     rows = placed.withColumn("chunk", F.pmod(F.xxhash64("set_id"), chunks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     block = F.xxhash64("signature", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    rows = rows.select(block.alias("block"), "set_id", "component_id").join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    return rows.groupBy(F.pmod("block", F.lit(parts))).applyInPandas(compare, "a long, b long").distinct()
+    task = F.pmod(F.xxhash64("one", F.pmod("signature.key", F.lit(SPREAD))), F.lit(parts)).alias("task")
+    rows = rows.select(task, block.alias("block"), "set_id", "component_id").join(classes.select("set_id", "n_shingles", "counts"), "set_id")
+    return rows.groupBy("task").applyInPandas(compare, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:

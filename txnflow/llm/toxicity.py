@@ -146,7 +146,7 @@ def train(
     softmax = rng.normal(0, 0.3, size).astype(np.float32)
     bias, history, soft_history, bias_history = 0.0, np.full(buckets, 1e-6, np.float32), 1e-6, 1e-6
     order = rng.permutation(len(labelled))
-    batches = [Batch.of([labelled[i] for i in part], buckets) for part in np.array_split(order, max(2, len(order) // 150))]
+    batches = [Batch.of([labelled[i] for i in part], buckets) for part in np.array_split(order, min(len(order), max(20, len(order) // 150)))]
     for epoch in range(epochs):
         for b in (batches[i] for i in rng.permutation(len(batches))):
             vectors, n_words = table[b.used], len(b.per_word)
