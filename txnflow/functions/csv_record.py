@@ -24,16 +24,12 @@ _BARE = '[^",]*+'
 FIELD = f"(?:{_QUOTED}|{_BARE})"
 
 
-def record_pattern(fields: int) -> str:
-    """A pattern matching a whole record of exactly ``fields`` CSV fields."""
-    return r"\A" + FIELD + "(?:," + FIELD + "){" + str(fields - 1) + r"}\z"
-
-
-# Each match is one field, with its leading separator outside the group.
-FIELD_SPLIT = "(?:^|,)(" + FIELD + ")"
+# Each match is one field of a record that has had a comma put before it.
+FIELD_SPLIT = ",(" + FIELD + ")"
+ANY_RECORD = r"\A" + FIELD + "(?:," + FIELD + r")*+\z"
 
 # Value shapes of a well-formed transaction record.
-INTEGER = "[+-]?[0-9]{1,18}"
+INTEGER = "[+-]?[0-9]++"
 DECIMAL = r"(?:[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)|NaN)"
 TIMESTAMP_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -68,14 +64,9 @@ def strip_one_cr(text: Column) -> Column:
     return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - F.lit(1))).otherwise(text)
 
 
-def is_csv_record(text: Column, fields: int = len(TRANSACTION_FIELDS)) -> Column:
-    """True when ``text`` is a well-quoted record of exactly ``fields`` fields."""
-    return text.rlike(record_pattern(fields))
-
-
 def split_fields(text: Column) -> Column:
     """The raw fields of a well-quoted record, quotes still on."""
-    return F.regexp_extract_all(text, F.lit(FIELD_SPLIT), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_SPLIT), 1)
 
 
 def unquote(raw: Column) -> Column:

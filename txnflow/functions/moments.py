@@ -107,7 +107,7 @@ def running_states(states: DataFrame, keys: list[str], order: str) -> DataFrame:
     mean_before = F.sum(live_total).over(before) / n_before
     shift = F.when(
         (n_before > 0) & (n > 0),
-        n_before * n / (n_before + n) * F.pow(mean_before - total / n, 2),
+        n_before.cast("double") * n / (n_before + n) * F.pow(mean_before - total / n, 2),
     ).otherwise(F.lit(0.0))
     return (
         states.withColumn("_step", m2 + shift)

@@ -81,9 +81,10 @@ def top_senders(stats: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", SENDER, *moments.MEASURES)
 
 
-def approx_distinct_senders(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL senders per batch."""
-    return rows.groupBy("batch_id").agg(F.approx_count_distinct(SENDER, rsd).alias("senders"))
+def approx_distinct_senders(rows: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimate of distinct non-NULL senders per batch, from mergeable sketches with 2^precision registers."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(SENDER, precision))
+    return rows.groupBy("batch_id").agg(estimate.alias("senders"))
 
 
 def sender_amount_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -94,10 +95,8 @@ def sender_amount_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame
     Its values are amounts of the sender within ``1 / accuracy`` rank error.
     """
     amounts = rows.filter(F.col("amount").isNotNull() & ~F.isnan("amount"))
-    return amounts.groupBy(SENDER).agg(
-        F.percentile_approx("amount", 0.5, accuracy).alias("p50"),
-        F.percentile_approx("amount", 0.95, accuracy).alias("p95"),
-    )
+    both = amounts.groupBy(SENDER).agg(F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("ranks"))
+    return both.select(SENDER, F.col("ranks")[0].alias("p50"), F.col("ranks")[1].alias("p95"))
 
 
 def sender_amount_outliers(rows: DataFrame, stats: DataFrame, threshold: float = 3.0) -> DataFrame:

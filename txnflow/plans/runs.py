@@ -14,15 +14,11 @@ from txnflow.sinks.results import read_result, write_single_csv
 from txnflow.sources.stored import read_or_empty
 from txnflow.tables import Tables
 
-# The flagship statistics as SQL over the ``transactions`` view.
-SENDER_STATS_SQL = """
-SELECT account_sender_name,
-       mean(amount) AS mean_amount,
-       std(amount) AS std_amount,
-       sum(amount) AS sum_amount,
-       count(amount) AS count_amount
+# The query run when the caller gives none.
+AMOUNTS_BY_CURRENCY_AND_MONTH = """
+SELECT currency, date_trunc('MONTH', sent_at) AS month, count(*) AS transactions, sum(amount) AS amount
 FROM transactions
-GROUP BY account_sender_name
+GROUP BY ALL
 """
 
 
@@ -93,7 +89,7 @@ def run_named_query(spark: SparkSession, transactions: DataFrame, sql_text: str,
     return read_result(spark, path, result.schema)
 
 
-def named_query(spark: SparkSession, folder: str, sql_text: str = SENDER_STATS_SQL,
+def named_query(spark: SparkSession, folder: str, sql_text: str = AMOUNTS_BY_CURRENCY_AND_MONTH,
                 name: str = "result") -> DataFrame:
     """A caller's SQL over the transaction rows of PROCESSED objects, saved under ``name``."""
     rows = validation.transaction_rows(Tables(spark, folder).landed_records)

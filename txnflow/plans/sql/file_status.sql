@@ -8,7 +8,7 @@ checks AS (
     SELECT landed_name,
            bool_or(record_no = 0 AND text = 'txn_id,account_sender_name,account_receiver_name,amount,currency,sent_at,memo') AS header_ok,
            count(*) FILTER (WHERE record_no >= 1) AS data_records,
-           count(*) FILTER (WHERE record_no >= 1 AND NOT regexp_full_match(text, '(?:[+-]?[0-9]{1,18}|"[+-]?[0-9]{1,18}"),(?:"(?:[^"]|"")*"|[^",]*),(?:"(?:[^"]|"")*"|[^",]*),(?:(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)|"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)"|""|),(?:"(?:[^"]|"")*"|[^",]*),(?:[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}|"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"|""|),(?:"(?:[^"]|"")*"|[^",]*)')) AS malformed
+           count(*) FILTER (WHERE record_no >= 1 AND NOT regexp_full_match(text, '(?:[+-]?[0-9]+|"[+-]?[0-9]+"),(?:"(?:[^"]|"")*"|[^",]*),(?:"(?:[^"]|"")*"|[^",]*),(?:(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)|"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)"|""|),(?:"(?:[^"]|"")*"|[^",]*),(?:[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}|"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"|""|),(?:"(?:[^"]|"")*"|[^",]*)')) AS malformed
     FROM rec GROUP BY landed_name
 )
 SELECT o.landed_name,

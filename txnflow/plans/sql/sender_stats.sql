@@ -5,7 +5,7 @@ WITH rec AS (
     FROM landed_records
 ),
 checked AS (
-    SELECT *, record_no >= 1 AND regexp_full_match(text, '(?:[+-]?[0-9]{1,18}|"[+-]?[0-9]{1,18}"),(?:"(?:[^"]|"")*"|[^",]*),(?:"(?:[^"]|"")*"|[^",]*),(?:(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)|"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)"|""|),(?:"(?:[^"]|"")*"|[^",]*),(?:[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}|"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"|""|),(?:"(?:[^"]|"")*"|[^",]*)') AS well_formed FROM rec
+    SELECT *, record_no >= 1 AND regexp_full_match(text, '(?:[+-]?[0-9]+|"[+-]?[0-9]+"),(?:"(?:[^"]|"")*"|[^",]*),(?:"(?:[^"]|"")*"|[^",]*),(?:(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)|"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)"|""|),(?:"(?:[^"]|"")*"|[^",]*),(?:[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}|"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"|""|),(?:"(?:[^"]|"")*"|[^",]*)') AS well_formed FROM rec
 ),
 status AS (
     SELECT landed_name

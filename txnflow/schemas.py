@@ -78,13 +78,6 @@ ACTIVITY = T.StructType(
     ]
 )
 
-MANIFEST = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("modified_at", T.TimestampType()),
-    ]
-)
 
 LANDED_OBJECT = T.StructType(
     [

@@ -36,8 +36,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The file ledger; empty with the ledger schema when it does not exist yet."""
     return read_or_empty(spark, path, schemas.LEDGER)
-
-
-def read_activity(spark: SparkSession, path: str) -> DataFrame:
-    """The typed activity log; empty when it does not exist yet."""
-    return read_or_empty(spark, path, schemas.ACTIVITY)

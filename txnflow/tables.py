@@ -4,27 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows need CPU-heavy parsing; see :func:`spread`.
+# A session setting: into how many partitions tables that need much parsing are dealt.
+# It is for tables of one or a few row groups, which would be parsed by as few tasks.
+PARSING_PARTITIONS = "txnflow.parsingPartitions"
 PARSED_TABLES = {"landed_records"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``; see PARSING_PARTITIONS."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(spark, df) if name in PARSED_TABLES else df
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
-
-    A large table scans as many splits and is left alone (no shuffle); a
-    table stored as one or a few row groups would otherwise be parsed by
-    one task. Queries that read the table twice reuse the one exchange.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    parts = spark.conf.get(PARSING_PARTITIONS, None)
+    return df.repartition(int(parts)) if parts and name in PARSED_TABLES else df
 
 
 class Tables:
