@@ -10,9 +10,11 @@ from txnflow import schemas
 from txnflow.functions.csv_record import USUAL_HEADER as H
 from txnflow.plans.landing import Landing, rechunk_objects, split_objects
 from txnflow.session import new_work_dir
+from txnflow.sinks.landing import row_records
 from txnflow.sinks.results import read_result, write_single_csv
 from txnflow.streaming.feeds import OBJECT_FEED
-from txnflow.streaming.processing import ObjectStream, RunningStatsStream
+from txnflow.streaming.landing import IngestStream
+from txnflow.streaming.processing import RunningStatsStream
 from txnflow.operators import stats, validation
 from tests.conftest import records_df
 from tests.test_stats import as_dict, assert_same
@@ -32,22 +34,75 @@ def test_land_rows_round_trip(spark):
     rows = spark.createDataFrame(AWKWARD, schemas.INBOUND_PARQUET_ROW)
     landing = Landing(spark, new_work_dir(spark, "test-land"), max_rows=2)
     listing = spark.createDataFrame([(T0, "in/a.parquet", 10, T0), (T0, "in/b.parquet", 10, T0)], schemas.SOURCE_LISTING)
-    plan = landing.plan(listing)
-    landing.land(plan, rows)
-    back = {(r.source_path, r.row_no): r for r in landing.read_back().collect()}
+    landing.land(landing.plan(listing).withColumn("route", F.lit("chunk")), row_records(rows))
+    back = {(r.source_path, r.row_no): r for r in landing.landed_rows().collect()}
     assert len(back) == 4
     for src, no, txn, snd, rcv, amt, cur, sent, memo in AWKWARD:
         r = back[(src, no)]
         assert (r.txn_id, r.account_sender_name, r.account_receiver_name) == (txn, snd, rcv)
         assert (amt is None and r.amount is None) or (math.isnan(amt) and math.isnan(r.amount)) or amt == r.amount
         got_sent = None if r.sent_at is None else r.sent_at.astimezone(timezone.utc)
-        assert got_sent == sent and r.memo in (memo, None if memo == "" else memo)
+        assert got_sent == sent and r.memo == memo and r.currency == cur
     sent_names = {r.landed_name for r in landing.own_ledger().collect()}
-    assert sent_names == {"datas/data_1_part_1.csv", "datas/data_1_part_2.csv", "datas/data_2.csv"}
+    assert sent_names == {"datas/data_1.csv", "datas/data_2.csv", "datas/data_3.csv"}
     # Planning again after the pass committed finds nothing due.
     assert landing.plan(listing).count() == 0
 
 
+def _listed(spark, *names):
+    return spark.createDataFrame([(n, 10) for n in names], "path string, size_bytes bigint")
+
+
+def test_csv_files_land_over_two_passes(spark):
+    """Text stays as it is, no name is used twice, and a sent file never lands again."""
+    # Made-up file contents: a header with a line break, a CRLF record, an open quote and an empty line.
+    passes = [
+        {"in/a.csv": ['"h\n1",b', "1,x\r", '2,"open', "", "4,é"], "in/b.csv.part": [H]},
+        {"in/c.csv": [H, "1,a,b,1.0,EUR,,", "1,a,b,1.0,EUR,,", "3,a,b,1.0,EUR,,"], "in/empty.csv": []},
+    ]
+    landing = Landing(spark, new_work_dir(spark, "test-csv"), max_rows=2)
+    want = []
+    for contents in passes:
+        rows = [(p, i, r) for p, recs in contents.items() for i, r in enumerate(recs)]
+        records = spark.createDataFrame(rows, "path string, record_no bigint, record string")
+        found = _listed(spark, *contents, "in/_hidden.csv", "in/a.csv")
+        landing.land(landing.plan(found.distinct()).withColumn("route", F.lit("chunk")), records)
+        assert landing.plan(found).count() == 0
+        want += [(p, line) for p, recs in contents.items() for r in recs for line in r.split("\n")]
+    assert sorted((r.path, r.line) for r in landing.landed_lines().collect()) == sorted(want)
+    names = [r.landed_name for r in landing.own_ledger().collect()]
+    assert len(names) == len(set(names)) == 6
+
+
+def test_whole_files_are_not_cut(spark):
+    records = spark.createDataFrame([("in/a.csv", i, str(i)) for i in range(6)], "path string, record_no bigint, record string")
+    landing = Landing(spark, new_work_dir(spark, "test-whole"), max_rows=2)
+    landing.land(landing.plan(_listed(spark, "in/a.csv")), records)
+    assert [r.landed_name for r in landing.own_ledger().collect()] == ["datas/data_1.csv"]
+
+
+def test_ingest_stream_is_the_same_at_any_restart(spark):
+    """A path first listed as empty never lands, wherever the stream restarts."""
+    hours = [datetime(2026, 1, 5, h, tzinfo=timezone.utc) for h in range(3)]
+    listings = [(hours[0], "in/a.csv", 0, T0), (hours[1], "in/a.csv", 9, T0), (hours[1], "in/b.csv", 5, T0),
+                (hours[2], "in/b.csv", 7, T0), (hours[2], "in/c.csv", 3, T0)]
+    records = spark.createDataFrame([("in/b.csv", 0, H)], "path string, record_no bigint, record string")
+    base = spark.createDataFrame([], schemas.LEDGER)
+    results = []
+    for cuts in ([3], [1, 3], [1, 2, 3]):
+        root = new_work_dir(spark, "test-ingest")
+        done = 0
+        for cut in cuts:
+            part = [r for r in listings if done <= r[0].hour < cut]
+            done = cut
+            spark.createDataFrame(part, schemas.SOURCE_LISTING).write.mode("append").parquet(f"{root}/feed")
+            stream = IngestStream(spark, root, base, records)
+            stream.run(f"{root}/feed")
+        results.append(sorted((r.path, r.size_bytes) for r in stream.landed_paths().collect()))
+        assert sorted(r.path for r in stream.landing.own_ledger().collect()) == ["in/b.csv", "in/c.csv"]
+    assert results == [[("in/b.csv", 5), ("in/c.csv", 3)]] * 3
+
+
 def test_split_and_rechunk_laws(spark):
     objects = {
         "big": [H] + [f"{i},s,r,{i}.0,EUR,," for i in range(1, 8)],
@@ -106,4 +161,3 @@ def test_streams_restart_match_batch(spark):
     assert_same(as_dict(running.result()), as_dict(stats.sender_stats(validation.transaction_rows(recs))))
     status = {r.landed_name: r.status for r in running.file_status().collect()}
     assert status == {"o1": "PROCESSED", "o2": "ERROR", "o3": "PROCESSED", "o4": "PROCESSED"}
-    assert isinstance(ObjectStream, type)

@@ -18,3 +18,8 @@ def batch_id(ts: Column, origin: datetime = BATCH_ORIGIN, hours: int = BATCH_HOU
     width = hours * 3_600 * 1_000_000
     offset = F.unix_micros(ts) - F.lit(origin_us)
     return (F.lit(1) + (offset - F.pmod(offset, F.lit(width))) / F.lit(width)).cast("bigint")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

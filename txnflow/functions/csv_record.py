@@ -19,6 +19,8 @@ from txnflow.schemas import TRANSACTION_FIELDS
 # The usual header of a landed transaction object.
 USUAL_HEADER = "txn_id,account_sender_name,account_receiver_name,amount,currency,sent_at,memo"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _QUOTED = '"(?:[^"]++|"")*+"'
 _BARE = '[^",]*+'
 FIELD = f"(?:{_QUOTED}|{_BARE})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions import logline
+from txnflow.functions.batches import utc_day
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -25,10 +26,6 @@ def rejects(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).filter(F.col("logged_at").isNull()).select("line_id", "line")
 
 
-def utc_day(ts):
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
-
-
 def messages_per_day(lines: DataFrame) -> DataFrame:
     """Entries and distinct paths per UTC day and message."""
     entries = parse_lines(lines).filter(F.col("logged_at").isNotNull())

@@ -97,6 +97,15 @@ def changed_source_files(listings: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def landing_lag(objects: DataFrame, listings: DataFrame) -> DataFrame:
+    """Whole seconds, rounded down, from a source's first listing to each landing; NULL when never listed."""
+    first = listings.groupBy(F.col("path").alias("source_path")).agg(F.min("listed_at").alias("first_listed_at"))
+    lag = F.floor((F.unix_micros("landed_at") - F.unix_micros("first_listed_at")) / F.lit(1_000_000))
+    return objects.join(first, "source_path", "left").select(
+        "landed_name", "source_path", "first_listed_at", "landed_at", lag.cast("bigint").alias("lag_seconds")
+    )
+
+
 def content_fingerprints(records: DataFrame) -> DataFrame:
     """Per object: record count and two order-aware 64-bit content hashes."""
     h1 = F.xxhash64(F.col("record_no"), F.col("record"))

@@ -67,6 +67,28 @@ def batch_audit(ledger: DataFrame) -> DataFrame:
     )
 
 
+def landing_audit(objects: DataFrame, status: DataFrame, ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per landed name found anywhere: its ledger rows, log entries and the status its contents deserve.
+
+    ``status`` is the result of validating ``objects``; ``entries`` are parsed log entries.
+    """
+    sent = ledger.filter((F.col("status") == SENT) & F.col("landed_name").isNotNull())
+    seen = (
+        objects.select("landed_name", F.lit("LANDED").alias("_what"))
+        .unionByName(sent.select("landed_name", F.lit(SENT).alias("_what")))
+        .unionByName(outcomes(ledger).select(F.col("path").alias("landed_name"), F.col("status").alias("_what")))
+        .unionByName(entries.select(F.col("path").alias("landed_name"), F.lit("LOGGED").alias("_what")))
+    )
+    counts = seen.groupBy("landed_name").agg(
+        (F.count_if(F.col("_what") == "LANDED") > 0).alias("landed"),
+        F.count_if(F.col("_what") == SENT).alias("sent_rows"),
+        F.count_if(F.col("_what") == PROCESSED).alias("processed_rows"),
+        F.count_if(F.col("_what") == ERROR).alias("error_rows"),
+        F.count_if(F.col("_what") == "LOGGED").alias("log_entries"),
+    )
+    return counts.join(status.select("landed_name", F.col("status").alias("actual_status")), "landed_name", "left")
+
+
 def text_export(ledger: DataFrame) -> DataFrame:
     """Each status as the legacy text: its paths by time then path, joined by ';'.
 

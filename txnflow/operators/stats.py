@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions import moments
-from txnflow.functions.batches import batch_id
+from txnflow.functions.batches import batch_id, utc_day
 from txnflow.functions.text import sender_norm_key
 
 SENDER = "account_sender_name"
@@ -23,6 +23,13 @@ def sender_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return rows.groupBy(*group).agg(*moments.measure_aggs(F.col("amount")))
 
 
+def sender_activity_by_day(rows: DataFrame) -> DataFrame:
+    """Transactions and amount per UTC day of sending and sender; rows without a time form a NULL day."""
+    return rows.groupBy(utc_day(F.col("sent_at")).alias("day"), SENDER).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("sum_amount")
+    )
+
+
 def sender_states(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Mergeable ``(n, total, m2)`` per sender (and ``keys``)."""
     group = [*(keys or []), SENDER]

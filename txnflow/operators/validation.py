@@ -97,11 +97,6 @@ def file_status(records: DataFrame, objects: DataFrame | None = None) -> DataFra
     return status_of(checks)
 
 
-def processed_names(records: DataFrame) -> DataFrame:
-    """Names of objects with records whose status is PROCESSED."""
-    return file_status(records).filter(F.col("status") == PROCESSED).select("landed_name")
-
-
 def usual_header_names(records: DataFrame) -> DataFrame:
     """Names of objects whose record 0, less one CR, is the usual header."""
     headers = records.filter(F.col("record_no") == 0)
@@ -117,9 +112,15 @@ def csv_scan(records: DataFrame) -> DataFrame:
     return _rows(parse_records(records)).join(usual_header_names(records), "landed_name", "left_semi")
 
 
-def transaction_rows(records: DataFrame) -> DataFrame:
-    """Typed rows of PROCESSED objects only: what the statistics aggregate."""
-    return _rows(parse_records(records)).join(processed_names(records), "landed_name", "left_semi")
+def transaction_rows(records: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Typed rows of PROCESSED objects only: what the statistics aggregate.
+
+    With ``status`` (a stored result of :func:`file_status`) objects are not classed again.
+    """
+    if status is None:
+        status = file_status(records)
+    processed = status.filter(F.col("status") == PROCESSED).select("landed_name")
+    return _rows(parse_records(records)).join(processed, "landed_name", "left_semi")
 
 
 def corrupt_records(records: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def changed_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.changed_source_files(t.source_files, t.file_ledger)
 
 
+def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from the first listing of each landed object's source to its landing."""
+    t = Tables(spark, folder)
+    return files.landing_lag(t.landed_objects, t.source_files)
+
+
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Sources landed more than once with identical content."""
     t = Tables(spark, folder)

@@ -11,9 +11,9 @@ batches, never by rows) and writes:
 * ``results/batch_id=<b>`` - their statistics, one headered CSV per batch;
 * ``ledger/batch_id=<b>``  - one PROCESSED or ERROR row per object, last.
 
-A backfill writes a fresh root; a rerun of one batch is a
-:class:`txnflow.plans.processing.BatchPipeline` run, which replaces that
-batch's folders only.
+A backfill writes a fresh root and commits each batch's ledger folder, so a
+:class:`txnflow.plans.processing.BatchPipeline` on the same root goes on from
+it: backfilled objects are no longer pending, and new ones add to the state.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from txnflow.functions import moments
 from txnflow.functions.batches import batch_id
 from txnflow.operators import stats, validation
+from txnflow.plans.processing import BatchPipeline, latest_states, read_states
 from txnflow.session import new_work_dir
+from txnflow.sinks.batches import mark_committed
 from txnflow.sinks.results import CSV_WRITE
 from txnflow.tables import Tables
 
@@ -35,40 +37,39 @@ SENDER = stats.SENDER
 _MANY_FOLDERS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
-def running_batch_states(objects: DataFrame, records: DataFrame) -> DataFrame:
+def running_batch_states(objects: DataFrame, records: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Cumulative ``(n, total, m2)`` per batch and sender present in the batch."""
-    rows = stats.with_batch_id(validation.transaction_rows(records), objects)
+    rows = stats.with_batch_id(validation.transaction_rows(records, status), objects)
     return stats.stats_state_by_batch(stats.sender_states(rows, ["batch_id"]))
 
 
-def write_states(running: DataFrame, root: str) -> None:
-    """One state folder per batch (``state/batch_id=<b>``)."""
+def write_states(running: DataFrame, root: str) -> DataFrame:
+    """Write one state folder per batch (``state/batch_id=<b>``); returns what was stored."""
     (
         running.repartition("batch_id")
         .write.mode("overwrite").options(**_MANY_FOLDERS)
         .partitionBy("batch_id").parquet(f"{root}/state")
     )
+    return read_states(running.sparkSession, f"{root}/state")
 
 
 def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root: str) -> DataFrame:
     """Write per-batch cumulative state, results and ledger rows under ``root``.
 
-    Returns the cumulative states, kept cached for the caller. The results
-    and ledger folders are written after the state, the ledger last.
+    Returns the stored states. Objects are classed once; the results and
+    ledger folders are written after the state, the ledger last.
     """
     root = root.rstrip("/")
-    running = running_batch_states(objects, records).persist()
-    write_states(running, root)
+    status = validation.file_status(records, objects).checkpoint(eager=True)
+    running = write_states(running_batch_states(objects, records, status), root)
     results = running.select("batch_id", SENDER, *moments.measures_from_state(F.col("n"), F.col("total"), F.col("m2")))
     (
         results.repartition("batch_id")
         .write.mode("overwrite").options(**CSV_WRITE).options(**_MANY_FOLDERS)
         .partitionBy("batch_id").csv(f"{root}/results")
     )
-    status = validation.file_status(records, objects).join(
-        objects.select("landed_name", batch_id(F.col("landed_at")).alias("batch_id")), "landed_name"
-    )
-    ledger_rows = status.select(
+    batches = objects.select("landed_name", batch_id(F.col("landed_at")).alias("batch_id"))
+    ledger_rows = status.join(batches, "landed_name").select(
         F.col("landed_name").alias("path"),
         "status",
         F.lit(None).cast("string").alias("landed_name"),
@@ -80,20 +81,14 @@ def backfill(spark: SparkSession, objects: DataFrame, records: DataFrame, root:
         .write.mode("overwrite").options(**_MANY_FOLDERS)
         .partitionBy("batch_id").parquet(f"{root}/ledger")
     )
+    mark_committed(spark, f"{root}/ledger")
     return running
 
 
-def final_state(state: DataFrame) -> DataFrame:
-    """Each sender's state after the last batch it appears in."""
-    latest = F.max_by(F.struct("n", "total", "m2"), F.col("batch_id"))
-    return state.groupBy(SENDER).agg(latest.alias("_s")).select(SENDER, "_s.n", "_s.total", "_s.m2")
-
-
 def stats_state_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative per-sender state after each batch, written one partition per batch."""
     t = Tables(spark, folder)
-    running = running_batch_states(t.landed_objects, t.landed_records).persist()
-    write_states(running, new_work_dir(spark, "states"))
+    running = write_states(running_batch_states(t.landed_objects, t.landed_records), new_work_dir(spark, "states"))
     return running.select("batch_id", SENDER, "n", "total", "m2")
 
 
@@ -101,4 +96,14 @@ def incremental_stats_run(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics after running every batch in order, each from the state before it."""
     t = Tables(spark, folder)
     running = backfill(spark, t.landed_objects, t.landed_records, new_work_dir(spark, "incremental"))
-    return moments.to_measures(final_state(running), [SENDER])
+    return moments.to_measures(latest_states(running), [SENDER])
+
+
+def resume_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics after a backfill of the older objects and a normal run over the recent ones."""
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "resumed")
+    backfill(spark, t.landed_objects, t.landed_records, root)
+    pipeline = BatchPipeline(spark, root)
+    pipeline.run(t.landed_objects.unionByName(t.recent_objects), t.recent_records)
+    return moments.to_measures(pipeline.state(), [SENDER])

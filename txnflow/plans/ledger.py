@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators import activity, ledger
+from txnflow.operators import activity, ledger, validation
 from txnflow.sources.stored import read_ledger
 from txnflow.tables import Tables
 
@@ -77,3 +77,10 @@ def pending_backlog_age(spark: SparkSession, folder: str, as_of=None) -> DataFra
     if as_of is None:
         as_of = t.file_ledger.agg(F.max("recorded_at")).first()[0]
     return ledger.pending_backlog_age(ledger.pending_files(t.landed_objects, t.file_ledger), as_of)
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What ledger and log recorded for each landed name, beside the status its contents deserve."""
+    t = Tables(spark, folder)
+    status = validation.file_status(t.landed_records, t.landed_objects)
+    return ledger.landing_audit(t.landed_objects, status, t.file_ledger, activity.scan(t.activity_log_lines))

@@ -8,8 +8,8 @@ writes, under its own root:
   every later step, so all outputs agree;
 * ``quarantine/batch_id=<b>`` - malformed records, text unchanged;
 * ``results/batch_id=<b>`` - the batch's statistics as one headered CSV file;
-* ``state/batch_id=<b>``   - cumulative per-sender ``(n, total, m2)``,
-  computed from state ``b - 1`` and never written over it;
+* ``state/batch_id=<b>``   - cumulative ``(n, total, m2)`` of the batch's senders,
+  computed from the state before it, which it leaves as it is;
 * ``log/batch_id=<b>``     - one activity entry per object;
 * ``ledger/batch_id=<b>``  - one PROCESSED or ERROR row per object, last.
 
@@ -80,11 +80,14 @@ class BatchPipeline:
         return committed_batches(self.spark, self.path("ledger"))
 
     def state(self, batch_id: int | None = None) -> DataFrame:
-        """Cumulative state as of ``batch_id`` (default: the last committed batch)."""
+        """Every sender's cumulative state as of ``batch_id`` (default: the last committed batch).
+
+        A sender's state is the one stored by the last batch it appeared in.
+        """
         done = [b for b in self.committed() if batch_id is None or b <= batch_id]
         if not done:
             return self.spark.createDataFrame([], schemas.STATE)
-        return read_batches(self.spark, self.path("state"), schemas.STATE, [done[-1]]).drop("batch_id")
+        return latest_states(read_states(self.spark, self.path("state")).filter(F.col("batch_id").isin(done)))
 
     def result(self, batch_id: int) -> DataFrame:
         return read_result(self.spark, f"{self.path('results')}/batch_id={batch_id}")
@@ -98,10 +101,14 @@ class BatchPipeline:
         return ledger_ops.next_batch_id(self.ledger())
 
     def run(self, objects: DataFrame, records: DataFrame, batch_id: int | None = None,
-            now: datetime | None = None, stop_after: str | None = None) -> DataFrame:
+            now: datetime | None = None, stop_after: str | None = None,
+            typed_rows: DataFrame | None = None, whole_sources: bool = False) -> DataFrame:
         """Process every pending object as one batch; returns the batch's statistics.
 
         With no pending object nothing is written and the result is empty.
+        ``typed_rows`` are rows of further objects that need no validation.
+        With ``whole_sources``, one ERROR object of a source file makes all its
+        objects ERROR.
         ``stop_after`` names a step after which the run raises
         :class:`StoppedRun`, as a crash would.
         """
@@ -111,29 +118,32 @@ class BatchPipeline:
         b = self.next_batch_id() if batch_id is None else int(batch_id)
         at = now or run_time()
         names = pending.select("landed_name")
-        batch_records = records.join(names, "landed_name", "left_semi")
+        batch_records = records.join(names, "landed_name", "left_semi").checkpoint(eager=True)
 
         def step(name: str) -> None:
             if stop_after == name:
                 raise StoppedRun(f"stopped after {name} of batch {b}")
 
-        write_batch(validation.file_status(batch_records, pending), self.path("status"), b)
+        checked = validation.file_status(batch_records, pending)
+        write_batch(spread_errors(checked, pending) if whole_sources else checked, self.path("status"), b)
         status = read_batches(self.spark, self.path("status"), _STATUS_SCHEMA, [b])
         step("status")
 
         write_batch(validation.corrupt_records(batch_records), self.path("quarantine"), b)
         step("quarantine")
 
-        processed = status.filter(F.col("status") == schemas.PROCESSED).select("landed_name")
-        rows = validation.parse_records(batch_records).filter(F.col("well_formed"))
-        rows = rows.join(processed, "landed_name", "left_semi")
-        write_single_csv(stats.sender_stats(rows), f"{self.path('results')}/batch_id={b}", mode="overwrite")
+        rows = validation.transaction_rows(batch_records, status).select(SENDER, "amount")
+        if typed_rows is not None:
+            typed = typed_rows.join(names, "landed_name", "left_semi")
+            rows = rows.unionByName(typed.select(F.nullif(SENDER, F.lit("")).alias(SENDER), "amount"))
+        added = stats.sender_states(rows).checkpoint(eager=True)
+        write_single_csv(moments.to_measures(added, [SENDER]), f"{self.path('results')}/batch_id={b}", mode="overwrite")
         step("result")
 
         previous = self.state(b - 1)
-        merged = moments.combine_states(
-            previous.unionByName(stats.sender_states(rows).select(*previous.columns)), [SENDER]
-        )
+        present = added.select(F.col(SENDER).alias("_sender"))
+        touched = previous.join(present, F.col(SENDER).eqNullSafe(F.col("_sender")), "left_semi")
+        merged = moments.combine_states(touched.unionByName(added.select(*previous.columns)), [SENDER])
         write_batch(merged, self.path("state"), b)
         step("state")
 
@@ -156,6 +166,26 @@ class BatchPipeline:
         return self.result(b)
 
 
+def read_states(spark: SparkSession, root: str) -> DataFrame:
+    """Stored states of all batches; a batch without senders has no folder."""
+    return spark.read.schema(schemas.T.StructType([*schemas.STATE.fields]).add("batch_id", "long")).parquet(root)
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Each sender's state after the last batch it appears in."""
+    latest = F.max_by(F.struct("n", "total", "m2"), F.col("batch_id"))
+    return states.groupBy(SENDER).agg(latest.alias("_s")).select(SENDER, "_s.n", "_s.total", "_s.m2")
+
+
+def spread_errors(status: DataFrame, objects: DataFrame) -> DataFrame:
+    """Statuses where an ERROR object makes every object of its source file ERROR."""
+    sources = status.join(objects.select("landed_name", "source_path"), "landed_name")
+    failed = sources.filter((F.col("status") == schemas.ERROR) & F.col("source_path").isNotNull())
+    marked = sources.join(failed.select("source_path", F.lit(True).alias("_failed")).distinct(), "source_path", "left")
+    outcome = F.when(F.col("_failed"), F.lit(schemas.ERROR)).otherwise(F.col("status"))
+    return marked.withColumn("status", outcome).select(*status.columns)
+
+
 _STATUS_SCHEMA = schemas.T.StructType(
     [
         schemas.T.StructField("landed_name", schemas.T.StringType()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnflow import schemas
 from txnflow.operators import ledger as ledger_ops
 from txnflow.operators import validation
+from txnflow.plans.landing import Landing, due_contents, inbox_records
 from txnflow.plans.processing import BatchPipeline, StoppedRun
 from txnflow.session import new_work_dir
 from txnflow.sinks.results import read_result, write_single_csv
@@ -30,7 +31,20 @@ def _pipeline(spark: SparkSession, folder: str, name: str) -> tuple[BatchPipelin
 def process_batch(spark: SparkSession, folder: str) -> DataFrame:
     """One processing run over the pending objects; returns the published statistics."""
     pipeline, t = _pipeline(spark, folder, "process-batch")
-    return pipeline.run(t.landed_objects, t.landed_records)
+    objects = t.landed_objects.unionByName(t.recent_objects)
+    return pipeline.run(objects, t.landed_records.unionByName(t.recent_records))
+
+
+def inbox_to_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every due inbox file, then process what landed; returns the published statistics."""
+    pipeline, t = _pipeline(spark, folder, "inbox-to-result")
+    landing = Landing(spark, f"{pipeline.root}/landing", t.file_ledger)
+    records = inbox_records(t)
+    plan = landing.plan(due_contents(records, t.file_ledger)).withColumn("route", F.lit("chunk"))
+    landing.land(plan, records)
+    objects = landing.parts().select("landed_name", F.col("path").alias("source_path"),
+                                     F.current_timestamp().alias("landed_at"))
+    return pipeline.run(objects, landing.text_records(), typed_rows=landing.landed_rows(), whole_sources=True)
 
 
 def rerun_after_failure(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def sender_stats_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return stats.sender_stats(stats.with_batch_id(_rows(t), t.landed_objects), ["batch_id"])
 
 
+def sender_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and amount per sender and UTC day of sending."""
+    return stats.sender_activity_by_day(_rows(Tables(spark, folder)))
+
+
 def sender_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """The four measures per landed object and sender."""
     return stats.sender_stats(_rows(Tables(spark, folder)), ["landed_name"])
@@ -38,13 +43,6 @@ def merge_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.merge_stats(batch_states)
 
 
-def stats_state_by_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Cumulative per-sender state after each batch."""
-    t = Tables(spark, folder)
-    batch_states = stats.sender_states(stats.with_batch_id(_rows(t), t.landed_objects), ["batch_id"])
-    return stats.stats_state_by_batch(batch_states)
-
-
 def published_result_to_state(spark: SparkSession, folder: str) -> DataFrame:
     """The published result as mergeable state."""
     return stats.published_result_to_state(Tables(spark, folder).published_results)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 
+COMMITTED = "_SUCCESS"
+
+
 def batch_path(root: str, batch_id: int, key: str = "batch_id") -> str:
     return f"{root.rstrip('/')}/{key}={int(batch_id)}"
 
@@ -32,13 +35,15 @@ def committed_batches(spark: SparkSession, root: str, key: str = "batch_id") ->
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(key + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hroot, f"{key}=*/{COMMITTED}"))
+    return sorted(int(m.getPath().getParent().getName().split("=", 1)[1]) for m in markers)
+
+
+def mark_committed(spark: SparkSession, root: str, key: str = "batch_id") -> None:
+    """Commit every batch folder of ``root``, after one job wrote them all."""
+    fs, hroot, jvm = _fs(spark, root)
+    for folder in fs.globStatus(jvm.org.apache.hadoop.fs.Path(hroot, f"{key}=*")):
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder.getPath(), COMMITTED), True).close()
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType, batch_ids: list[int] | None = None,

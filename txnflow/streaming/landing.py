@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from txnflow import schemas
 from txnflow.functions import paths
 from txnflow.operators import files
-from txnflow.plans.processing import run_time
-from txnflow.sinks.landing import write_landed_rows
+from txnflow.plans.landing import Landing
 from txnflow.streaming.epochs import EpochTable
 from txnflow.streaming.feeds import LISTING_FEED, drain, read_feed
 
@@ -19,7 +18,6 @@ SEEN = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("first_listed_at", T.TimestampType()),
         T.StructField("size_bytes", T.LongType()),
-        T.StructField("landed_name", T.StringType()),
     ]
 )
 
@@ -28,58 +26,29 @@ class IngestStream:
     """Lands newly listed inbox files, judged on their first listing.
 
     Paths already SENT in ``base_ledger`` count as seen before the stream
-    starts; a path seen once is never landed again, whatever later listings
-    say. ``content`` optionally holds the decoded rows of inbox files
-    (``path, row_no`` and the transaction columns); those rows land as CSV
-    objects of at most ``max_rows`` rows in one landing folder for every
-    format.
+    starts. Every listed path is remembered, accepted or not, so what a later
+    listing says never matters and the result is the same wherever the stream
+    stops and restarts. ``records`` holds the CSV text records of inbox files;
+    each epoch is one pass of a :class:`txnflow.plans.landing.Landing`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame,
-                 landed: DataFrame | None = None, content: DataFrame | None = None,
-                 max_rows: int = paths.CHUNK_ROWS):
+    def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame, records: DataFrame,
+                 landed: DataFrame | None = None, max_rows: int = paths.CHUNK_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_sent = files.sent_paths(base_ledger)
         self.base_pass = base_ledger.filter(F.col("status") == schemas.SENT).agg(F.max("batch_id")).first()[0] or 0
-        self.landed = landed
-        self.content = content
-        self.max_rows = max_rows
+        self.records = records
+        self.landing = Landing(spark, f"{self.root}/landing", base_ledger, landed, max_rows)
         self.seen = EpochTable(spark, f"{self.root}/seen", SEEN)
-        self.ledger = EpochTable(spark, f"{self.root}/ledger", schemas.LEDGER)
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _names_before(self, epoch: int) -> DataFrame:
-        names = self.seen.read(before=epoch).select("landed_name")
-        if self.landed is not None:
-            names = names.unionByName(self.landed.select("landed_name"))
-        return names
-
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        first = files.first_listings(batch)
-        accepted = first.filter(paths.is_accepted(F.col("path"), F.col("size_bytes")))
-        seen_paths = self.seen.read(before=epoch).select("path")
-        due = accepted.join(self.base_sent, "path", "left_anti").join(seen_paths, "path", "left_anti")
-        due = due.checkpoint(eager=True)
-        if due.isEmpty():
-            return
-        named = files.sequence_files(due.select("path", "size_bytes"), self._names_before(epoch))
-        plan = named.join(due.select("path", "first_listed_at"), "path").checkpoint(eager=True)
-        at = run_time()
+        known = self.seen.read(before=epoch).select("path")
+        self.seen.write(files.first_listings(batch).join(known, "path", "left_anti"), epoch)
         pass_id = int(self.base_pass) + epoch + 1
-        self.seen.write(plan, epoch)
-        if self.content is not None:
-            rows = self.content.join(plan.select("path", "landed_name"), "path")
-            chunk = F.floor((F.col("row_no") - 1) / F.lit(self.max_rows)).cast("bigint")
-            part = F.concat(F.regexp_replace("landed_name", r"\.csv$", ""), F.lit("_part_"),
-                            (chunk + 1).cast("string"), F.lit(".csv"))
-            rows = rows.withColumn("landed_name", F.when(chunk > 0, part).otherwise(F.col("landed_name")))
-            write_landed_rows(rows.drop("path"), f"{self.root}/objects/epoch={epoch}")
-        sent = plan.select(
-            "path", F.lit(schemas.SENT).alias("status"), "landed_name",
-            F.lit(pass_id).cast("bigint").alias("batch_id"), F.lit(at).cast("timestamp").alias("recorded_at"),
-        )
-        self.ledger.write(sent, epoch)
+        plan = self.landing.plan(self.seen.read(only=[epoch]), before=pass_id)
+        self.landing.land(plan.withColumn("route", F.lit("chunk")), self.records, pass_id)
 
     def run(self, feed_dir: str) -> None:
         """Land whatever the feed holds beyond the checkpoint, then stop."""
@@ -87,4 +56,5 @@ class IngestStream:
 
     def landed_paths(self) -> DataFrame:
         """Every path landed by the stream so far, with its first listing."""
-        return self.seen.read().select("path", "first_listed_at", "size_bytes")
+        accepted = self.seen.read().filter(paths.is_accepted(F.col("path"), F.col("size_bytes")))
+        return accepted.join(self.base_sent, "path", "left_anti").select("path", "first_listed_at", "size_bytes")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.session import new_work_dir
+
 # A session setting: into how many partitions tables that need much parsing are dealt.
 # It is for tables of one or a few row groups, which would be parsed by as few tasks.
 PARSING_PARTITIONS = "txnflow.parsingPartitions"
@@ -17,6 +19,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.repartition(int(parts)) if parts and name in PARSED_TABLES else df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new work folder and read it back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """The pipeline's tables in one folder, read lazily by attribute name."""
 
