@@ -67,7 +67,7 @@ def test_inbox_to_result(spark, tmp_path):
 def test_transactions_bound_by_name(spark):
     records = records_df(spark, {
         "usual": [H, "1,a,b,1.5,EUR,,m", "1,a,b,1.5,EUR,,m", "2,a,b,oops,EUR,,m"],
-        "swapped": ["﻿MEMO,amount,txn_id,account_sender_name,extra,account_receiver_name,currency,sent_at\r",
+        "swapped": ["\ufeffMEMO,amount,txn_id,account_sender_name,extra,account_receiver_name,currency,sent_at\r",
                     "m,1.5,1,a,?,b,EUR,\r", "m,1.5,1,a,b,EUR,\r"],
         "legacy": ["account_sender_name,amount", "a,1.5"],
     })

@@ -55,9 +55,9 @@ def _listed(spark, *names):
 
 def test_csv_files_land_over_two_passes(spark):
     """Text stays as it is, no name is used twice, and a sent file never lands again."""
-    # Made-up file contents: a header with a line break, a CRLF record, an open quote and an empty line.
+    # Made-up file contents: a header with a byte-order mark and a line break, a CRLF record, an open quote and an empty line.
     passes = [
-        {"in/a.csv": ['"h\n1",b', "1,x\r", '2,"open', "", "4,é"], "in/b.csv.part": [H]},
+        {"in/a.csv": ['\ufeffh,"b\n1"', "1,x\r", '2,"open', "", "4,é"], "in/b.csv.part": [H]},
         {"in/c.csv": [H, "1,a,b,1.0,EUR,,", "1,a,b,1.0,EUR,,", "3,a,b,1.0,EUR,,"], "in/empty.csv": []},
     ]
     landing = Landing(spark, new_work_dir(spark, "test-csv"), max_rows=2)

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from txnflow.functions import csv_record as rec
 from txnflow.schemas import TRANSACTION_FIELDS
 
-BYTE_ORDER_MARK = "\ufeff"
-
 
 def _is(value, pattern: str):
     return value.rlike(r"\A(?:" + pattern + r")\z")
@@ -22,7 +20,7 @@ def headers(records: DataFrame) -> DataFrame:
     exactly once, in any order and case; ``places`` are their positions.
     """
     first = records.filter(F.col("record_no") == 0).select("landed_name", F.col("record").alias("header"))
-    text = rec.strip_one_cr(F.regexp_replace("header", r"\A" + BYTE_ORDER_MARK, ""))
+    text = rec.strip_one_cr(F.regexp_replace("header", r"\A" + rec.BYTE_ORDER_MARK, ""))
     names = F.transform(rec.split_fields(F.col("_text")), lambda field: F.lower(rec.unquote(field)))
     named = first.withColumn("_text", text).withColumn("_names", names)
     usual = F.array(*[F.lit(c) for c in TRANSACTION_FIELDS])
