@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnflow.schemas import TRANSACTION_FIELDS
-
 # The usual header of a landed transaction object.
 USUAL_HEADER = "txn_id,account_sender_name,account_receiver_name,amount,currency,sent_at,memo"
 
