@@ -85,6 +85,12 @@ def test_similar_documents_of_empty_table(nothing):
     assert jaccard.similar_documents(nothing).count() == 0
 
 
+def test_a_common_signature_is_dealt_to_many_tasks(spark):
+    placed = spark.range(6000).selectExpr("named_struct('part', 1, 'key', 5L) signature", "id set_id", "id % 2 component_id", "6000L members", "0L one")
+    tasks = [r["count"] for r in jaccard.dealt_out(placed, 32).groupBy("task").count().collect()]
+    assert len(tasks) > 16 and max(tasks) < 0.2 * sum(tasks)
+
+
 def test_repeated_passages(documents, nothing, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))

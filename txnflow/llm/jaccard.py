@@ -234,14 +234,25 @@ def apart(met: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(sides.where("x <> y").select("signature", "one"), "signature")
 
 
-def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of sets of different groups that share a signature and may be similar.
+def dealt_out(placed: DataFrame, parts: int) -> DataFrame:
+    """The sets to compare with each other, by block, and the task of each block: task, block, set_id, component_id.
 
     The sets of a signature are cut into chunks of about BLOCK, and each pair of
-    chunks is compared by itself, so no task needs all sets of a signature.
-    Similar sets share many signatures. Those with a set in common are dealt to
-    SPREAD tasks, where most of the repeated work shows and is left out.
+    chunks is a block of its own, so no task needs all sets of a signature.
+    Similar sets share many signatures. Of signatures with a set in common, the
+    same pair of chunks is dealt to SPREAD tasks, where most of the repeated
+    work shows and is left out.
     """
+    chunks = F.ceil(F.col("members") / BLOCK).cast("int")
+    rows = placed.withColumn("chunk", F.pmod(F.xxhash64("set_id"), chunks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    pair = F.least("chunk", "other"), F.greatest("chunk", "other")
+    task = F.pmod(F.xxhash64("one", F.pmod("signature.key", F.lit(SPREAD)), *pair), F.lit(parts))
+    return rows.select(task.alias("task"), F.xxhash64("signature", *pair).alias("block"), "set_id", "component_id")
+
+
+def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of sets of different groups that share a signature and may be similar."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
@@ -260,13 +271,7 @@ def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int
                     found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], 1))
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    parts = 4 * shuffle_parts(placed.sparkSession)
-    chunks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = placed.withColumn("chunk", F.pmod(F.xxhash64("set_id"), chunks).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    block = F.xxhash64("signature", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    task = F.pmod(F.xxhash64("one", F.pmod("signature.key", F.lit(SPREAD))), F.lit(parts)).alias("task")
-    rows = rows.select(task, block.alias("block"), "set_id", "component_id").join(classes.select("set_id", "n_shingles", "counts"), "set_id")
+    rows = dealt_out(placed, 4 * shuffle_parts(placed.sparkSession)).join(classes.select("set_id", "n_shingles", "counts"), "set_id")
     return rows.groupBy("task").applyInPandas(compare, "a long, b long").distinct()
 
 
