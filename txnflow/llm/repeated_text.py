@@ -9,8 +9,9 @@ equal places. One sampled suffix serves a run of neighbouring passages, its cell
 Sampled splitters deal the suffixes to buckets by their leading bytes, so equal
 ones always meet. Each bucket is sorted by the leading bytes, then by what
 follows, then by the whole cell. A cell that occurs again is repeated as a whole.
-Only where different cells share a suffix are the passages inside them sorted
-and compared one by one.
+Only where different cells share a suffix are the passages inside them compared
+one by one. They travel as hashes, dealt out by the hash itself and once for each
+block, so a string that stands in very many texts is no task's burden.
 """
 
 from __future__ import annotations
@@ -82,10 +83,10 @@ class Suffixes:
         self.text = np.frombuffer(text, np.uint8)
         none = np.zeros(0, np.int64)
         self.first = self.last = self.anchor = none
-        self.leads = self.grams = self.cells = none.astype(np.uint64)
+        self.leads = self.grams = self.cells = self.sums = none.astype(np.uint64)
         if len(self.text) < LENGTH:
             return
-        sums = running_sums(self.text)
+        sums = self.sums = running_sums(self.text)
         n = len(self.text) - GRAM + 1
         hashes = mix((sums[GRAM:] - sums[:n]) * inverse_powers(n))
         # The position in the lowest bits makes the leftmost of equal hashes the smallest.
@@ -162,46 +163,55 @@ def flags_of(found: Suffixes, answers: pd.DataFrame, splitters: np.ndarray) -> n
     return flags
 
 
-def passage_answers(blocks: DataFrame, answers: DataFrame, splitters: np.ndarray) -> DataFrame:
-    """Which passages occur again, of cells that occur once but share their suffix with others.
+class Passages:
+    """The passages of cells that share their suffix with others, and their distinct hashes in ascending order.
 
-    Of a cell that occurs more than once, its first copy is compared for all.
+    Of a cell that occurs more than once, the first copy is compared for all and
+    needs no answer itself.
     """
 
+    def __init__(self, found: Suffixes, flags: np.ndarray):
+        at = np.flatnonzero((flags & SHARED > 0) & (flags & FIRST > 0))
+        sizes = found.last[at] - found.first[at] + 1
+        self.starts = np.repeat(found.first[at] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        self.asks = np.repeat(flags[at] & REPEATED == 0, sizes)
+        hashes = stretch_hashes(found.sums, self.starts, self.starts + LENGTH) if len(at) else np.zeros(0, np.uint64)
+        self.hashes, self.number, self.times = np.unique(hashes, return_inverse=True, return_counts=True)
+
+    def buckets(self, parts: int) -> list[tuple[int, slice]]:
+        """The hashes of each bucket; buckets are ranges of hashes."""
+        bucket = ((self.hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        bounds = np.searchsorted(bucket, np.arange(parts + 1))
+        return [(b, slice(x, y)) for b, (x, y) in enumerate(zip(bounds, bounds[1:], strict=False)) if y > x]
+
+
+def passage_hashes(blocks: DataFrame, answers: DataFrame, splitters: np.ndarray, parts: int) -> DataFrame:
+    """For each block and bucket, the distinct hashes of passages to compare, and which the block has more than once."""
+
     def send(rows: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         found = suffixes_of(rows.iloc[0])
-        flags = flags_of(found, given, splitters)
-        compared = (flags & SHARED > 0) & (flags & FIRST > 0)
-        sent = []
-        for bucket, at in found.buckets(splitters):
-            at = at[compared[at]]
-            if len(at):
-                text = b"".join(found.text[a : b + LENGTH].tobytes() for a, b in zip(found.first[at], found.last[at], strict=True))
-                asks = flags[at] & REPEATED == 0
-                sent.append((bucket, rows["block"].iloc[0], at.tobytes(), (found.last[at] - found.first[at] + 1).tobytes(), asks.tobytes(), text))
-        return pd.DataFrame(sent, columns=["bucket", "block", "numbers", "passages", "asks", "text"])
+        passages = Passages(found, flags_of(found, given, splitters))
+        sent = [(b, rows["block"].iloc[0], passages.hashes[at].tobytes(), (passages.times[at] > 1).tobytes()) for b, at in passages.buckets(parts)]
+        return pd.DataFrame(sent, columns=["bucket", "block", "hashes", "several"])
+
+    texts = blocks.select("block", "lengths", "text").groupBy("block")
+    return texts.cogroup(answers.groupBy("block")).applyInPandas(send, "bucket int, block string, hashes binary, several binary")
+
+
+def passage_answers(sent: DataFrame) -> DataFrame:
+    """Which of the hashes that blocks have sent occur again, there or in another block."""
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        passages = np.frombuffer(b"".join(rows["passages"]), np.int64)
-        sums = running_sums(np.frombuffer(b"".join(rows["text"]), np.uint8))
-        begins = np.cumsum(passages + LENGTH - 1) - (passages + LENGTH - 1)
-        starts = np.repeat(begins - (np.cumsum(passages) - passages), passages) + np.arange(passages.sum())
-        hashes = stretch_hashes(sums, starts, starts + LENGTH)
+        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
-        again = np.zeros(len(hashes), bool)
-        again[order] = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        out, at = [], 0
-        for block, numbers, sizes, asks in zip(rows["block"], rows["numbers"], rows["passages"], rows["asks"], strict=True):
-            sizes, asks = np.frombuffer(sizes, np.int64), np.frombuffer(asks, bool)
-            kept = again[at : at + sizes.sum()][np.repeat(asks, sizes)]
-            out.append((block, np.frombuffer(numbers, np.int64)[asks].tobytes(), np.packbits(kept).tobytes()))
-            at += sizes.sum()
-        return pd.DataFrame(out, columns=["block", "numbers", "again"])
+        again = np.frombuffer(b"".join(rows["several"]), bool).copy()
+        again[order] |= np.concatenate(([False], same)) | np.concatenate((same, [False]))
+        bounds = np.cumsum([0, *(len(h) // 8 for h in rows["hashes"])])
+        bits = [np.packbits(again[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "again": bits})
 
-    texts = blocks.select("block", "lengths", "text").groupBy("block")
-    sent = texts.cogroup(answers.groupBy("block")).applyInPandas(send, "bucket int, block string, numbers binary, passages binary, asks binary, text binary")
-    return sent.groupBy("bucket").applyInPandas(sort, "block string, numbers binary, again binary")
+    return sent.groupBy("bucket").applyInPandas(sort, "block string, bucket int, again binary")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -219,7 +229,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     sampled = blocks.select(F.explode("leads").alias("lead")).agg(F.percentile_approx("lead", cuts, 10 * parts + 1000)).first()[0]
     splitters = np.unique(np.array(sampled or [], np.int64))
     answers = stored(cell_answers(blocks, splitters), "cell-answers")
-    passages = stored(passage_answers(blocks, answers, splitters), "passage-answers")
+    passages = stored(passage_answers(passage_hashes(blocks, answers, splitters, parts)), "passage-answers")
 
     def remove(rows: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         row = rows.iloc[0]
@@ -230,13 +240,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         whole = flags & REPEATED > 0
         np.add.at(change, found.first[whole], 1)
         np.add.at(change, found.last[whole] + LENGTH, -1)
-        for _, answer in given[given["again"].notna()].iterrows():
-            at = np.frombuffer(answer["numbers"], np.int64)
-            sizes = found.last[at] - found.first[at] + 1
-            again = np.unpackbits(np.frombuffer(answer["again"], np.uint8), count=int(sizes.sum())).astype(bool)
-            starts = (np.repeat(found.first[at] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum()))[again]
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + LENGTH, -1)
+        passages, answered = Passages(found, flags), given[given["again"].notna()]
+        bits, again = dict(zip(answered["bucket"], answered["again"], strict=True)), np.zeros(len(passages.hashes), bool)
+        for bucket, at in passages.buckets(parts):
+            again[at] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=at.stop - at.start)
+        starts = passages.starts[again[passages.number] & passages.asks]
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + LENGTH, -1)
         removed = np.cumsum(change[:-1]) > 0
         out, at = [], 0
         for doc_id, size in zip(row["ids"], lengths.tolist(), strict=True):
