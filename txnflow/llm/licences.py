@@ -1,10 +1,11 @@
-"""Licence texts found in documents, by winnowed fingerprints and banded alignment.
+"""Licence texts found in documents, by winnowed fingerprints and local alignment.
 
 Of each template's word triples, winnowing keeps one in every few that follow
 one another. The kept ones form an inverted index from triple to place in the
-template. A document's triples are looked up in it, and each hit says where the
-template would begin. There the template is aligned with the document, within a
-band around that diagonal, so changed, missing and added words are allowed.
+template. A document's triples are looked up in it. Around the hits the template
+is aligned with the document, so changed, missing and added words are allowed,
+and the stretch searched holds every alignment that pays for its added words.
+Marks without a letter or digit, such as those of commented lines, are no words.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from txnflow.llm.licence_texts import LICENCES
 GRAM = 3
 # Winnowing keeps the smallest hash of so many triples in a row.
 WINDOW = 3
-# How many words the text may have gained or lost against the template so far.
-BAND = 8
+# A matching word adds MATCHED to an alignment's score; an added, missing or changed one takes 1 off.
+MATCHED = 2
 COVERAGE = 0.8
 CACHED_WORDS = 400_000
 EDGES = " \t\r\n.,;:!?()[]{}<>\"'*#/|-=_"
@@ -30,7 +31,7 @@ MATCH = "doc_id long, licence string, coverage double, matched_words int, start
 
 
 class WordNumbers(dict):
-    """The number of each word that templates use, by its form in the text; 0 for any other word."""
+    """The number of each word that templates use, by its form in the text; 0 for any other word, -1 for mere marks."""
 
     def __init__(self, known: dict[str, int]):
         self.known = known
@@ -38,7 +39,7 @@ class WordNumbers(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = self.known.get(word.strip(EDGES).lower(), 0)
+        found = self[word] = self.known.get(word.strip(EDGES).lower(), 0 if any(map(str.isalnum, word)) else -1)
         return found
 
 
@@ -65,59 +66,78 @@ class TemplateIndex:
         n = max(0, len(words) - GRAM + 1)
         return sum((words[k : k + n].astype(np.int64) * base ** (GRAM - 1 - k) for k in range(GRAM)), np.zeros(n, np.int64))
 
-    def starts(self, words: np.ndarray) -> dict[int, list[int]]:
-        """For each template, where in the document it would begin, one for each group of near diagonals."""
+    def stretches(self, words: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """For each template, the stretches of the document that hold all its alignments through a common triple."""
         keys = self.triples(words)
-        found: dict[int, list[int]] = {}
-        for at in np.flatnonzero(np.isin(keys, self.keys)):
-            for template, place in self.places[int(keys[at])]:
-                found.setdefault(template, []).append(int(at) - place)
-        for template, begins in found.items():
-            begins = np.unique(begins)
-            found[template] = begins[np.append(True, np.diff(begins) > BAND // 2)].tolist()
+        hits: dict[int, list[int]] = {}
+        for at in np.flatnonzero(np.isin(keys, self.keys)).tolist():
+            for template in {t for t, _ in self.places[int(keys[at])]}:
+                hits.setdefault(template, []).append(at)
+        found = {}
+        for template, places in hits.items():
+            size = len(self.words[template])
+            # Matching instead of missing, a word pays for MATCHED + 1 added ones.
+            reach, firsts = (MATCHED + 2) * size, []
+            for at in places:
+                if not firsts or at >= firsts[-1] + size:
+                    firsts.append(at)
+            found[template] = [(max(0, at - reach), min(len(words), at + size + reach)) for at in firsts]
         return found
 
 
-def aligned(template: np.ndarray, words: np.ndarray, start: int) -> list[int]:
-    """Positions in ``words`` of the template's words in the best alignment in a band around ``start``; matches only."""
-    width = 2 * BAND + 1
-    offsets = np.arange(width)
-    score, history = np.zeros(width), []
+def aligned(template: np.ndarray, words: np.ndarray) -> list[int]:
+    """Positions in ``words`` of the template's words in the best alignment of the whole template; matches only."""
+    steps = np.arange(len(words) + 1)
+    scores = np.zeros((len(template) + 1, len(words) + 1), np.int64)
     for i, word in enumerate(template):
-        at = start + i - BAND + offsets
-        inside = (at >= 0) & (at < len(words))
-        equal = inside & (words[np.clip(at, 0, len(words) - 1)] == word)
-        best = np.maximum(np.where(equal, score + 2, score - 1), np.append(score[1:], -np.inf) - 1)
+        best = scores[i] - 1
+        best[1:] = np.maximum(best[1:], scores[i, :-1] + np.where(words == word, MATCHED, -1))
         # A word that only the text has costs 1 for each step to the right.
-        score = np.maximum.accumulate(best + offsets) - offsets
-        history.append((score, best, equal))
-    out, j = [], int(score.argmax())
-    for i in range(len(template) - 1, -1, -1):
-        score, best, equal = history[i]
-        while score[j] > best[j]:
+        scores[i + 1] = np.maximum.accumulate(best + steps) - steps
+    out, i, j = [], len(template), int(scores[-1].argmax())
+    while i and j:
+        equal = words[j - 1] == template[i - 1]
+        if scores[i, j] == scores[i - 1, j - 1] + (MATCHED if equal else -1):
+            i, j = i - 1, j - 1
+            if equal:
+                out.append(j)
+        elif scores[i, j] == scores[i - 1, j] - 1:
+            i -= 1
+        else:
             j -= 1
-        before = history[i - 1][0] if i else np.zeros(width)
-        if equal[j] and best[j] == before[j] + 2:
-            out.append(start + i - BAND + j)
-        elif j + 1 < width and best[j] == before[j + 1] - 1:
-            j += 1
     return out[::-1]
 
 
+def alignments(template: np.ndarray, words: np.ndarray, start: int, end: int, least: float) -> Iterator[list[int]]:
+    """Alignments with at least ``least`` matches between ``start`` and ``end``: the best one, then those beside it."""
+    open_stretches = [(start, end)]
+    while open_stretches:
+        start, end = open_stretches.pop()
+        # No alignment matches more words than the stretch has of the template.
+        if end - start < least or np.isin(template, words[start:end]).sum() < least:
+            continue
+        at = [start + i for i in aligned(template, words[start:end])]
+        if len(at) >= least:
+            yield at
+        if at:
+            open_stretches += [(start, at[0]), (at[-1] + 1, end)]
+
+
 def matches(text: str | None, index: TemplateIndex, numbers: WordNumbers, coverage: float = COVERAGE) -> list[tuple]:
     """Licence, coverage, matched words, start, end and matched spans (in characters) of each licence text in ``text``."""
     raw = (text or "").split()
     words = np.fromiter(map(numbers.__getitem__, raw), np.int64, len(raw))
-    found = []
-    for template, starts in index.starts(words).items():
+    kept = np.flatnonzero(words >= 0)
+    words, found = words[kept], []
+    for template, stretches in index.stretches(words).items():
         size = len(index.words[template])
-        for start in starts:
-            at = aligned(index.words[template], words, start)
-            if len(at) >= coverage * size:
+        for start, end in stretches:
+            for at in alignments(index.words[template], words, start, end, coverage * size):
                 found.append((len(at), len(at) / size, template, at))
     if not found:
         return []
-    places, out, taken = [m.span() for m in re.finditer(r"\S+", text)], [], np.zeros(len(raw), bool)
+    spans_of_raw = [m.span() for m in re.finditer(r"\S+", text)]
+    places, out, taken = [spans_of_raw[i] for i in kept], [], np.zeros(len(kept), bool)
     for n, share, template, at in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         if not taken[at[0] : at[-1] + 1].any():
             taken[at[0] : at[-1] + 1] = True
