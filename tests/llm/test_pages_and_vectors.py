@@ -30,6 +30,13 @@ def test_main_text(spark):
     assert [(r["page_id"], r["text"], r["n_chars"]) for r in found] == [(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "", 0), (1, text, len(text))]
 
 
+def test_pages_without_some_end_tags():
+    texts = lambda page: [(b.text, b.tags) for b in blocks(page)]
+    assert texts("<head><title>T</title><meta charset=utf-8><body><article><p>Text") == [("Text", ("body", "article", "p"))]
+    assert texts("<html><head><title>T</title><p>Text") == [("Text", ("html", "p"))]
+    assert texts('<p>One <svg viewBox="0 0 1 1"/> two<svg><text>no</text></svg><p>Three') == [("One two", ("p",)), ("Three", ("p",))]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(600, 16))

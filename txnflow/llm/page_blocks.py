@@ -13,12 +13,12 @@ INLINE = frozenset(
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|head"
+HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|title"
 # An open one of these ends where another of the same group begins.
 CLOSES = {**dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6"), "p"), "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td"}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/][^<>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/][^<>]*\Z",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -80,7 +80,8 @@ def blocks(page: str | None) -> list[Block]:
             depth = next((i for i in range(len(around) - 1, -1, -1) if around[i].tag == tag), None)
             if depth is not None:
                 del around[depth:]
-        elif tag not in VOID:
+        # The tags of a head may be left out, and all it holds is void or hidden, so it is no element around others.
+        elif tag not in VOID and tag != "head":
             if around and tag in CLOSES and CLOSES.get(around[-1].tag) == CLOSES[tag] or around and around[-1].tag == "p":
                 around.pop()
             given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
