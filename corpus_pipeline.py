@@ -6,7 +6,7 @@ All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm import exact_dedup, jaccard, mixing, packing
@@ -14,6 +14,20 @@ from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read, rows_without, stored, unused_name
 
 
+def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name; it is written, so every reader sees the same numbers."""
+    row = unused_name(docs, "row_number")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
+def one_of_each(docs: DataFrame, row: str, groups: DataFrame, stays: Column) -> DataFrame:
+    """Leave one row of each group, the one with the largest ``stays``; ``groups`` has ``row`` and group_id."""
+    key = docs.select(F.col(row), stays.alias("stays"))
+    members = stored(groups.join(key, row), "group-members")
+    left = members.groupBy("group_id").agg(F.max(F.struct("stays", row)).alias("last")).select(F.col("last")[row].alias(row))
+    return rows_without(docs, stored(members.select(row).join(left, row, "left_anti"), "dropped-rows")).drop(row)
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects; labelled rows of ``docs`` train it."""
     model = toxic.fit(docs, read(spark, sf_dir, "labels"))
@@ -21,14 +35,18 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return rows_without(docs, exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group of equal texts: one with the largest doc_id."""
+    docs, row = numbered(docs, "numbered")
+    groups = exact_dedup.exact_duplicates(docs.select(F.col(row).alias("doc_id"), "text")).where("group_size > 1")
+    return one_of_each(docs, row, groups.select(F.col("doc_id").alias(row), F.col("keep_id").alias("group_id")), F.col("doc_id"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by common five-word shingles."""
-    groups = jaccard.similar_documents(docs)
-    return rows_without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """Keep one row of each group linked by common five-word shingles: one with the smallest doc_id."""
+    docs, row = numbered(docs, "numbered")
+    groups = jaccard.similar_documents(docs.select(F.col(row).alias("doc_id"), "text"))
+    # Complements are in reverse order, and null comes last as well.
+    return one_of_each(docs, row, groups.select(F.col("doc_id").alias(row), F.col("component_id").alias("group_id")), F.bitwise_not(F.col("doc_id").cast("long")))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
