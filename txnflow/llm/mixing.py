@@ -55,9 +55,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def of_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows with a table of one row for each source, null being a source as well."""
+    """Join rows with a table of one row for each source, null being a source as well.
+
+    That table is broadcast, so the rows of a large source stay in many tasks.
+    """
     renamed = per_source.withColumnRenamed("source_key", "key")
-    return rows.join(renamed, F.col("source_key").eqNullSafe(F.col("key")), how).drop("key")
+    return rows.join(F.broadcast(renamed), F.col("source_key").eqNullSafe(F.col("key")), how).drop("key")
 
 
 def copies_to_take(sizes: DataFrame, targets: DataFrame, preference: Column | None = None, seed: int = SEED) -> DataFrame:
@@ -65,7 +68,10 @@ def copies_to_take(sizes: DataFrame, targets: DataFrame, preference: Column | No
 
     ``sizes`` has doc_id, source_key and size. ``preference`` says how likely a
     document is against others of its source, per word; by default it grows with
-    the logarithm of the length, so that a mix has fewer fragments. Random
+    the logarithm of the length, so that a mix has fewer fragments. What
+    documents at MAX_COPIES can't take is shared by the others of their source,
+    each by its distance from that limit, so the expected words always add up
+    to the target. Random
     numbers come from a hash of doc_id, so reruns agree. A source misses its
     target by about half the difference between two of its documents' sizes.
     """
@@ -73,7 +79,14 @@ def copies_to_take(sizes: DataFrame, targets: DataFrame, preference: Column | No
     rows = of_source(sizes.withColumn("liking", liking), targets)
     usual = rows.groupBy("source_key").agg((F.sum(F.col("liking") * F.col("size")) / F.sum("source_size") * F.count(F.lit(1))).alias("usual"))
     expected = F.try_divide(F.col("target") * F.col("liking"), F.col("source_size") * F.col("usual"))
-    rows = of_source(rows, usual).withColumn("expected", F.least(F.coalesce(expected, F.lit(0.0)), F.lit(float(MAX_COPIES))))
+    most = F.lit(float(MAX_COPIES))
+    rows = of_source(rows, usual).withColumn("expected", F.least(F.coalesce(expected, F.lit(0.0)), most))
+    reached = F.sum(F.col("expected") * F.col("size"))
+    excess = F.try_divide(F.first("target") - reached, F.first("source_size") * most - reached)
+    rows = of_source(rows, rows.groupBy("source_key").agg(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(excess, F.lit(0.0)))).alias("excess")))
+    # A share that is only a rounding error changes nothing.
+    raised = F.col("expected") * (1 - F.col("excess")) + most * F.col("excess")
+    rows = rows.withColumn("expected", F.when((F.col("expected") < most) & (F.col("excess") > 1e-9), raised).otherwise(F.col("expected"))).drop("excess")
     # Uniform in (0, 1), and never at its ends.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + F.lit(0.5)) / F.lit(2.0**52)
     chance = F.greatest(F.col("expected") - F.col("certain"), F.lit(1e-9))
