@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm import exact_dedup, jaccard, language_model, licences, mixing, neighbours, packing, repeated_text
+from txnflow.llm import exact_dedup, filter_audit, infill, jaccard, language_model, licences, mixing, neighbours, packing, repeated_text
+from txnflow.llm import token_files as tokens
 from txnflow.llm import main_text as web
 from txnflow.llm import toxicity as toxic
 from txnflow.llm.tables import read
@@ -59,3 +60,19 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur again."""
     return repeated_text.without_repeats(read(spark, folder, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by digests of the example and of the text restored from it."""
+    return infill.audited(infill.fill_in_middle(read(spark, folder, "documents")))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in binary token files, as read back from them."""
+    return tokens.token_files(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source at every step of every order."""
+    outcomes = filter_audit.filter_outcomes(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return filter_audit.filter_interactions(outcomes)
