@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from functools import cache
 from itertools import permutations
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from txnflow.llm import filter_audit, infill, token_files
+from txnflow.llm import filter_audit, infill, packing, token_files
 from txnflow.llm.direct_codes import DirectCodes, encoded
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +92,20 @@ def test_codes_give_any_number(numbers, data):
         assert codes[a] == numbers[a]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=80) | st.text(alphabet="ab 'ts\n\té1.,\u3000<|", max_size=80))
+def test_words_one_by_one_give_the_tokenizers_ids(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    words = vocabulary(folder)
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, words)[:-1].tolist() == expected
+
+
+@cache
+def vocabulary(folder):
+    return packing.WordTokens(folder)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     rows = [*DOCUMENTS, (None, "no id", None, None, 0), DOCUMENTS[4]]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -10,9 +10,7 @@ in any store, and once, even if a task runs twice. Their names end in ``.txt``.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,52 +18,20 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from txnflow.llm.direct_codes import DirectCodes, encoded
-from txnflow.llm.packing import ACROSS_WORDS
+from txnflow.llm.packing import WordTokens, token_ids
 from txnflow.llm.tables import stored, tokenizer_folder
 from txnflow.session import new_work_dir
 
-VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 # A file is closed once it has this many tokens; a document is never divided.
 FILE_TOKENS = 4_000_000
-CACHED_WORDS = 500_000
-# Texts that are tokenised together.
-TEXTS_AT_ONCE = 256
 MARK = b"TOKENS01"
 # Stands for a missing doc_id, and comes before all others.
 NO_ID = -(2**63)
 
 
-class CorpusTokenizer:
-    """Whole texts to token ids, as little-endian 32-bit numbers.
-
-    The vocabulary always starts a token at a single space before a word, so the
-    ids of a text are those of its words, which are encoded once and kept.
-    """
-
-    def __init__(self, path: str):
-        # Tasks run side by side already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, without any special ones added."""
-        parts = []
-        for text in texts:
-            first, *rest = [text] if ACROSS_WORDS.search(text) else text.split(" ")
-            parts.append([first, *[" " + word for word in rest]])
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list({p for whole in parts for p in whole if p not in self.words})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[part] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.words.__getitem__, whole)) for whole in parts]
-
-
 def file_bytes(task: int, file: int, ids: list[int], documents: list[bytes]) -> bytes:
     """One file: mark, task, number in the task, number of documents, their ids and ends, and the codes of all tokens."""
     ends = np.cumsum([len(d) // 4 for d in documents])
@@ -101,24 +67,22 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
     A null text counts as empty. Documents without an id come first; repeated
     ids are written as often as they occur. An empty table leaves no documents.
     """
-    vocabulary = f"{tokenizer_folder(tokenizer)}/{VOCABULARY}"
+    folder = tokenizer_folder(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, task, file = CorpusTokenizer(vocabulary), TaskContext.get().partitionId(), 0
+        words, task, file = WordTokens(folder), TaskContext.get().partitionId(), 0
         ids: list[int] = []
         held: list[bytes] = []
         size = 0
         for rows in batches:
-            for at in range(0, len(rows), TEXTS_AT_ONCE):
-                some = rows.iloc[at : at + TEXTS_AT_ONCE]
-                for doc_id, found in zip(some["doc_id"].tolist(), words.encode(some["text"].tolist()), strict=True):
-                    ids.append(doc_id)
-                    held.append(found + end)
-                    size += len(found) // 4 + 1
-                    if size >= file_tokens:
-                        yield pd.DataFrame({"data": [file_bytes(task, file, ids, held)]})
-                        ids, held, size, file = [], [], 0, file + 1
+            for doc_id, text in zip(rows["doc_id"].tolist(), rows["text"].tolist(), strict=True):
+                ids.append(doc_id)
+                held.append(token_ids(text, words)[:-1].tobytes() + end)
+                size += len(held[-1]) // 4
+                if size >= file_tokens:
+                    yield pd.DataFrame({"data": [file_bytes(task, file, ids, held)]})
+                    ids, held, size, file = [], [], 0, file + 1
         if ids:
             yield pd.DataFrame({"data": [file_bytes(task, file, ids, held)]})
 
