@@ -1,14 +1,17 @@
 """Processing runs: commit order, reruns, error objects and the incremental state."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from txnflow.functions.csv_record import USUAL_HEADER as H
-from txnflow.operators import stats
+from txnflow.operators import stats, validation
+from txnflow.plans import processing
 from txnflow.plans.processing import BatchPipeline, StoppedRun
 from txnflow.session import new_work_dir
+from txnflow.sinks.commits import put_once
 from tests.conftest import objects_df, records_df
 from tests.test_stats import as_dict, assert_same
 
@@ -72,3 +75,57 @@ def test_base_ledger_sets_next_batch(spark):
     new = pipeline.own_ledger().collect()
     assert [(r.path, r.status, r.batch_id) for r in new] == [("datas/data_1.csv", "ERROR", 8)]
     assert pipeline.ledger().filter(F.col("batch_id") == 7).count() == 1
+
+
+class Overtaken(BatchPipeline):
+    """A run that another one overtakes just before it commits."""
+
+    def __init__(self, *args, other):
+        super().__init__(*args)
+        self.other = other
+
+    def _attempt(self, *args):
+        commit = super()._attempt(*args)
+        if self.other:
+            other, self.other = self.other, None
+            other()
+        return commit
+
+
+def test_overlapping_runs_lose_and_double_nothing(spark):
+    root = new_work_dir(spark, "test-overlap")
+    objects = objects_df(spark, [*FIRST, *SECOND])
+    records = records_df(spark, FIRST | SECOND)
+    first = objects.filter(F.col("landed_name").isin(list(FIRST)))
+    fast = BatchPipeline(spark, root)
+    # Both take batch 1; the fast run commits it with part of the objects, and the slow one starts again with the rest.
+    slow = Overtaken(spark, root, other=lambda: fast.run(first, records))
+    assert_same(as_dict(slow.run(objects, records)), {"acme": (30.0, None, 30.0, 1), None: (9.0, None, 9.0, 1)})
+    assert slow.committed() == [1, 2]
+    assert sorted((r.path, r.batch_id) for r in slow.own_ledger().collect()) == [
+        ("datas/data_0.csv", 1), ("datas/data_1.csv", 1), ("datas/data_2.csv", 2)]
+    assert slow.log().count() == 3
+    assert_same(as_dict(fast.result(1)), {"acme": (15.0, 50**0.5, 30.0, 2), "bolt": (5.0, None, 5.0, 1)})
+
+
+def test_a_run_reads_one_snapshot_and_what_came_after(spark, monkeypatch):
+    monkeypatch.setattr(processing, "SNAPSHOT_RUNS", 3)
+    pipeline = BatchPipeline(spark, new_work_dir(spark, "test-snapshots"))
+    objects = {f"o{i}": [H, f"{i},{name},x,{i}.5,EUR,,"] for i, name in enumerate(["a", "b", "a", "c", "b"], 1)}
+    for i in range(1, 6):
+        some = dict(list(objects.items())[:i])
+        pipeline.run(objects_df(spark, list(some)), records_df(spark, some))
+    assert [c.snapshot for c in pipeline.commits.entries()] == [False, False, True, False, False]
+    whole = as_dict(stats.sender_stats(validation.transaction_rows(records_df(spark, objects))))
+    assert_same(as_dict(stats.merge_stats(pipeline.state())), whole)
+    files = {f.split("/state/")[-1].split("/")[1] for f in pipeline.state().inputFiles() if "/state/" in f}
+    assert files == {"batch_id=4", "batch_id=5"}
+    assert_same(as_dict(stats.merge_stats(pipeline.state(2))), {"a": (1.5, None, 1.5, 1), "b": (2.5, None, 2.5, 1)})
+
+
+def test_a_commit_is_put_once(spark):
+    path = f"{new_work_dir(spark, 'test-once')}/commits/1.json"
+    with ThreadPoolExecutor(8) as threads:
+        won = list(threads.map(lambda i: put_once(spark, path, str(i)), range(40)))
+    assert sum(won) == 1
+    assert spark.read.text(path).first()[0] == str(won.index(True))

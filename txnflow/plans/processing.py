@@ -2,24 +2,29 @@
 
 A run takes the landed objects that have no PROCESSED or ERROR ledger row,
 classes each one, aggregates the rows of PROCESSED objects per sender and
-writes, under its own root:
-
-* ``status/batch_id=<b>``  - the classification, written first and reused by
-  every later step, so all outputs agree;
-* ``quarantine/batch_id=<b>`` - malformed records, text unchanged;
-* ``results/batch_id=<b>`` - the batch's statistics as one headered CSV file;
-* ``state/batch_id=<b>``   - cumulative ``(n, total, m2)`` of the batch's senders,
-  computed from the state before it, which it leaves as it is;
-* ``log/batch_id=<b>``     - one activity entry per object;
-* ``ledger/batch_id=<b>``  - one PROCESSED or ERROR row per object, last.
-
-A batch is committed once its ledger folder is. A rerun of a batch that
-stopped earlier rewrites its folders, so nothing is recorded twice, and error
-objects are never retried because they are no longer pending.
+writes tables of its own under its root, as ``<table>/run=<run>/batch_id=<b>``:
+
+* ``status``     - the classification, written first and reused by every later
+  step, so all outputs agree;
+* ``quarantine`` - malformed records, text unchanged;
+* ``results``    - the batch's statistics as one headered CSV file;
+* ``state``      - cumulative ``(n, total, m2)`` of the batch's senders, computed
+  from the state before it, which it leaves as it is;
+* ``snapshots``  - now and then the state of all senders, so that a later run
+  reads one snapshot and the few batches after it;
+* ``log``        - one activity entry per object;
+* ``ledger``     - one PROCESSED or ERROR row per object, last.
+
+The run then commits its batch (:mod:`txnflow.sinks.commits`). A run that stopped
+earlier leaves tables that nobody reads, and the next run takes its objects.
+If runs overlap, the first to commit keeps the objects; the others find their
+batch taken, and start again with what is still pending. Error objects are never
+retried because they are no longer pending.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +34,27 @@ from txnflow import schemas
 from txnflow.functions import moments
 from txnflow.operators import ledger as ledger_ops
 from txnflow.operators import stats, validation
-from txnflow.sinks.batches import committed_batches, read_batches, write_batch
+from txnflow.sinks.batches import batch_path, write_batch
+from txnflow.sinks.commits import Commit, Commits
 from txnflow.sinks.results import read_result, write_single_csv
 
 SENDER = stats.SENDER
 
+STATUS = schemas.T.StructType(
+    [
+        schemas.T.StructField("landed_name", schemas.T.StringType()),
+        schemas.T.StructField("status", schemas.T.StringType()),
+        schemas.T.StructField("data_records", schemas.T.LongType()),
+        schemas.T.StructField("bad_records", schemas.T.LongType()),
+    ]
+)
+
 # Steps of a run, in order; a run can be told to stop after one of them.
 STEPS = ("status", "quarantine", "result", "state", "log", "ledger")
 
+# A run stores a full snapshot once the state is spread over so many runs.
+SNAPSHOT_RUNS = 10
+
 
 class StoppedRun(RuntimeError):
     """Raised when a run is asked to stop after a given step."""
@@ -54,16 +72,12 @@ class BatchPipeline:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.commits = Commits(spark, self.root)
 
     # -- stored tables -------------------------------------------------------
 
     def own_ledger(self) -> DataFrame:
-        return read_batches(self.spark, self.path("ledger"), schemas.LEDGER).select(
-            *[f.name for f in schemas.LEDGER.fields]
-        )
+        return self.commits.read("ledger", schemas.LEDGER).select(*[f.name for f in schemas.LEDGER.fields])
 
     def ledger(self) -> DataFrame:
         """Existing ledger rows followed by the rows of committed batches."""
@@ -74,23 +88,33 @@ class BatchPipeline:
         return self.base_ledger.select(*cols).unionByName(own)
 
     def log(self) -> DataFrame:
-        return read_batches(self.spark, self.path("log"), schemas.ACTIVITY, self.committed())
+        return self.commits.read("log", schemas.ACTIVITY)
+
+    def status(self) -> DataFrame:
+        """The classification of every object that committed runs handled."""
+        return self.commits.read("status", STATUS)
 
     def committed(self) -> list[int]:
-        return committed_batches(self.spark, self.path("ledger"))
+        return sorted(b for c in self.commits.entries() for b in c.batches)
 
     def state(self, batch_id: int | None = None) -> DataFrame:
         """Every sender's cumulative state as of ``batch_id`` (default: the last committed batch).
 
-        A sender's state is the one stored by the last batch it appeared in.
+        A sender's state is the one stored by the last batch it appeared in, in
+        the newest snapshot or after it.
         """
-        done = [b for b in self.committed() if batch_id is None or b <= batch_id]
-        if not done:
-            return self.spark.createDataFrame([], schemas.STATE)
-        return latest_states(read_states(self.spark, self.path("state")).filter(F.col("batch_id").isin(done)))
+        entries = [c for c in self.commits.entries() if batch_id is None or min(c.batches) <= batch_id]
+        full = [i for i, c in enumerate(entries) if c.snapshot and (batch_id is None or c.last <= batch_id)]
+        later = entries[full[-1] + 1 :] if full else entries
+        states = self.commits.read("state", schemas.STATE, later)
+        if full:
+            states = states.unionByName(self.commits.read("snapshots", schemas.STATE, [entries[full[-1]]]))
+        return latest_states(states if batch_id is None else states.filter(F.col("batch_id") <= batch_id))
 
     def result(self, batch_id: int) -> DataFrame:
-        return read_result(self.spark, f"{self.path('results')}/batch_id={batch_id}")
+        """The published result of a committed batch."""
+        run = next(c.run for c in self.commits.entries() if batch_id in c.batches)
+        return read_result(self.spark, batch_path(self.commits.folder("results", run), batch_id))
 
     # -- a run ---------------------------------------------------------------
 
@@ -100,8 +124,7 @@ class BatchPipeline:
     def next_batch_id(self) -> int:
         return ledger_ops.next_batch_id(self.ledger())
 
-    def run(self, objects: DataFrame, records: DataFrame, batch_id: int | None = None,
-            now: datetime | None = None, stop_after: str | None = None,
+    def run(self, objects: DataFrame, records: DataFrame, now: datetime | None = None, stop_after: str | None = None,
             typed_rows: DataFrame | None = None, whole_sources: bool = False) -> DataFrame:
         """Process every pending object as one batch; returns the batch's statistics.
 
@@ -112,24 +135,35 @@ class BatchPipeline:
         ``stop_after`` names a step after which the run raises
         :class:`StoppedRun`, as a crash would.
         """
-        pending = self.pending(objects)
-        if pending.isEmpty():
-            return self.spark.createDataFrame([], schemas.RESULT)
-        b = self.next_batch_id() if batch_id is None else int(batch_id)
-        at = now or run_time()
+        while True:
+            b = self.next_batch_id()
+            pending = self.pending(objects).checkpoint(eager=True)
+            if pending.isEmpty():
+                return self.spark.createDataFrame([], schemas.RESULT)
+            commit = self._attempt(b, pending, records, now or run_time(), stop_after, typed_rows, whole_sources)
+            if self.commits.add(commit):
+                return self.result(b)
+
+    def _attempt(self, b: int, pending: DataFrame, records: DataFrame, at: datetime, stop_after: str | None,
+                 typed_rows: DataFrame | None, whole_sources: bool) -> Commit:
+        """Write all tables of batch ``b``; they count once the returned commit is added."""
+        run = uuid.uuid4().hex
         names = pending.select("landed_name")
         batch_records = records.join(names, "landed_name", "left_semi").checkpoint(eager=True)
 
+        def write(df: DataFrame, table: str) -> None:
+            write_batch(df, self.commits.folder(table, run), b)
+
         def step(name: str) -> None:
             if stop_after == name:
                 raise StoppedRun(f"stopped after {name} of batch {b}")
 
         checked = validation.file_status(batch_records, pending)
-        write_batch(spread_errors(checked, pending) if whole_sources else checked, self.path("status"), b)
-        status = read_batches(self.spark, self.path("status"), _STATUS_SCHEMA, [b])
+        write(spread_errors(checked, pending) if whole_sources else checked, "status")
+        status = self.commits.read("status", STATUS, [Commit(run, [b])]).drop("batch_id")
         step("status")
 
-        write_batch(validation.corrupt_records(batch_records), self.path("quarantine"), b)
+        write(validation.corrupt_records(batch_records), "quarantine")
         step("quarantine")
 
         rows = validation.transaction_rows(batch_records, status).select(SENDER, "amount")
@@ -137,38 +171,34 @@ class BatchPipeline:
             typed = typed_rows.join(names, "landed_name", "left_semi")
             rows = rows.unionByName(typed.select(F.nullif(SENDER, F.lit("")).alias(SENDER), "amount"))
         added = stats.sender_states(rows).checkpoint(eager=True)
-        write_single_csv(moments.to_measures(added, [SENDER]), f"{self.path('results')}/batch_id={b}", mode="overwrite")
+        write_single_csv(moments.to_measures(added, [SENDER]), batch_path(self.commits.folder("results", run), b))
         step("result")
 
         previous = self.state(b - 1)
         present = added.select(F.col(SENDER).alias("_sender"))
-        touched = previous.join(present, F.col(SENDER).eqNullSafe(F.col("_sender")), "left_semi")
-        merged = moments.combine_states(touched.unionByName(added.select(*previous.columns)), [SENDER])
-        write_batch(merged, self.path("state"), b)
+        same = F.col(SENDER).eqNullSafe(F.col("_sender"))
+        merged = moments.combine_states(
+            previous.join(present, same, "left_semi").unionByName(added.select(*previous.columns)), [SENDER]
+        )
+        write(merged, "state")
+        snapshot = self._runs_since_snapshot() + 1 >= SNAPSHOT_RUNS
+        if snapshot:
+            stored = self.commits.read("state", schemas.STATE, [Commit(run, [b])]).drop("batch_id")
+            write(previous.join(present, same, "left_anti").unionByName(stored), "snapshots")
         step("state")
 
-        entries = status.select(
-            F.lit(at).cast("timestamp").alias("logged_at"),
-            F.col("landed_name").alias("path"),
-            F.col("status").alias("message"),
-        )
-        write_batch(entries, self.path("log"), b)
+        write(status.select(F.lit(at).cast("timestamp").alias("logged_at"), F.col("landed_name").alias("path"),
+                            F.col("status").alias("message")), "log")
         step("log")
 
-        outcome = status.select(
-            F.col("landed_name").alias("path"),
-            "status",
-            F.lit(None).cast("string").alias("landed_name"),
-            F.lit(at).cast("timestamp").alias("recorded_at"),
-        )
-        write_batch(outcome, self.path("ledger"), b)
+        write(status.select(F.col("landed_name").alias("path"), "status", F.lit(None).cast("string").alias("landed_name"),
+                            F.lit(at).cast("timestamp").alias("recorded_at")), "ledger")
         step("ledger")
-        return self.result(b)
-
+        return Commit(run, [b], snapshot)
 
-def read_states(spark: SparkSession, root: str) -> DataFrame:
-    """Stored states of all batches; a batch without senders has no folder."""
-    return spark.read.schema(schemas.T.StructType([*schemas.STATE.fields]).add("batch_id", "long")).parquet(root)
+    def _runs_since_snapshot(self) -> int:
+        entries = self.commits.entries()
+        return next((i for i, c in enumerate(reversed(entries)) if c.snapshot), len(entries))
 
 
 def latest_states(states: DataFrame) -> DataFrame:
@@ -184,13 +214,3 @@ def spread_errors(status: DataFrame, objects: DataFrame) -> DataFrame:
     marked = sources.join(failed.select("source_path", F.lit(True).alias("_failed")).distinct(), "source_path", "left")
     outcome = F.when(F.col("_failed"), F.lit(schemas.ERROR)).otherwise(F.col("status"))
     return marked.withColumn("status", outcome).select(*status.columns)
-
-
-_STATUS_SCHEMA = schemas.T.StructType(
-    [
-        schemas.T.StructField("landed_name", schemas.T.StringType()),
-        schemas.T.StructField("status", schemas.T.StringType()),
-        schemas.T.StructField("data_records", schemas.T.LongType()),
-        schemas.T.StructField("bad_records", schemas.T.LongType()),
-    ]
-)

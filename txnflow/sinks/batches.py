@@ -39,13 +39,6 @@ def committed_batches(spark: SparkSession, root: str, key: str = "batch_id") ->
     return sorted(int(m.getPath().getParent().getName().split("=", 1)[1]) for m in markers)
 
 
-def mark_committed(spark: SparkSession, root: str, key: str = "batch_id") -> None:
-    """Commit every batch folder of ``root``, after one job wrote them all."""
-    fs, hroot, jvm = _fs(spark, root)
-    for folder in fs.globStatus(jvm.org.apache.hadoop.fs.Path(hroot, f"{key}=*")):
-        fs.create(jvm.org.apache.hadoop.fs.Path(folder.getPath(), COMMITTED), True).close()
-
-
 def read_batches(spark: SparkSession, root: str, schema: StructType, batch_ids: list[int] | None = None,
                  fmt: str = "parquet", **options) -> DataFrame:
     """Committed batch folders as one table with a ``batch_id`` column."""
