@@ -1,9 +1,18 @@
 """Real inbox folders: records of large files from many ranges, landing, processing and watching."""
 
+from datetime import datetime, timezone
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.test_stats import as_dict, assert_same
+from txnflow import schemas
+from txnflow.functions.csv_record import USUAL_HEADER
+from txnflow.plans.folder_run import FolderRuns
+from txnflow.session import new_work_dir
 from txnflow.sources.records import read_lines, text_records
 
 
@@ -66,7 +75,7 @@ def test_records_equal_reading_line_by_line(spark, tmp_path, range_bytes):
     spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        lines = read_lines(spark, str(tmp_path / "files"))
+        lines = read_lines(spark, str(tmp_path / "files"), partitions="name string")
         ranges = lines.select("_block").distinct().count()
         assert range_bytes == "1m" or ranges > 100
         found = {}
@@ -88,9 +97,76 @@ def test_any_text_gives_the_same_records(spark, tmp_path_factory, texts):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "7")
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        rows = text_records(read_lines(spark, str(folder)), ["n"]).collect()
+        rows = text_records(read_lines(spark, str(folder), partitions="n int"), ["n"]).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted((r.n, r.record_no, r.record) for r in rows) == [
         (i, k, record) for i, text in enumerate(texts) for k, record in enumerate(plain_records(text))]
+
+
+H = USUAL_HEADER
+# Made-up inbox files, by path.
+FILES = {
+    "in/a.csv": f'{H}\n1,acme,x,1.5,EUR,,\n2,"acme, inc\nwest",x,NaN,EUR,,"m\n\nm"\n',
+    "in/deep/er/b+c é;d.csv.part": f"{H}\r\n3,acme,x,2.0,EUR,,\r\n4,acme,x,,EUR,,\r\n",
+    "in/bad.csv": f'{H}\n5,acme,x,9.0,EUR,,\n6,"open,x,1.0,EUR,,\n7,acme,x,1.0,EUR,,\n',
+    "in/marked.csv": f"\ufeff{H}\n8,acme,x,1.0,EUR,,\n",
+    "in/header.csv": H,
+    "in/_hidden.csv": f"{H}\n9,acme,x,1.0,EUR,,\n",
+    "in/.dot.csv": f"{H}\n9,acme,x,1.0,EUR,,\n",
+    "in/upper.CSV": f"{H}\n9,acme,x,1.0,EUR,,\n",
+}
+REPORT = {
+    "in/a.csv": ("PROCESSED", 2, 0, "nan"), "in/deep/er/b+c é;d.csv.part": ("PROCESSED", 2, 0, "2.0"), "in/bad.csv": ("ERROR", 3, 1, "None"),
+    "in/marked.csv": ("ERROR", 1, 1, "None"), "in/header.csv": ("PROCESSED", 0, 0, "None"), "in/rows.parquet": ("PROCESSED", 3, 0, "4.0"),
+}
+
+
+def put(folder, path, text):
+    target = folder / path
+    target.parent.mkdir(parents=True, exist_ok=True)
+    target.write_bytes(text.encode())
+
+
+def put_rows(folder, path, rows):
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    names = schemas.TRANSACTION.fieldNames()
+    table = pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(zip(names, (
+        pa.int64(), pa.string(), pa.string(), pa.float64(), pa.string(), pa.timestamp("us", "UTC"), pa.string())))})
+    pq.write_table(table, folder / path)
+
+
+ROWS = [(1, "bolt", "x", 4.0, "EUR", datetime(2026, 1, 5, 1, 2, 3, 456, tzinfo=timezone.utc), 'say "hi"'), (2, None, "x", None, "", None, None), (3, "", "x", None, "EUR", None, "a\nb")]
+
+
+def report(runs):
+    return {r.path: (r.status, r.data_records, r.bad_records, str(r.sum_amount)) for r in runs.report().collect()}
+
+
+def test_folder_run_takes_each_file_once(spark, tmp_path):
+    inbox = tmp_path / "in+box"
+    for path, text in FILES.items():
+        put(inbox, path, text)
+    put_rows(inbox, "in/rows.parquet", ROWS)
+    runs = FolderRuns(spark, str(inbox), new_work_dir(spark, "test-folder"))
+    nan = float("nan")
+    assert_same(as_dict(runs.run()), {
+        "acme": (1.75, 0.125**0.5, 3.5, 2), "acme, inc\nwest": (nan, None, nan, 1), "bolt": (4.0, None, 4.0, 1), None: (None, None, None, 0)})
+    assert report(runs) == REPORT
+
+    # Nothing is due twice, also if a file changes; a new file is.
+    put(inbox, "in/a.csv", f"{H}\n1,acme,x,100.0,EUR,,\n")
+    assert runs.run().count() == 0
+    put(inbox, "in/new.csv", f"{H}\n1,acme,x,100.0,EUR,,\n")
+    assert_same(as_dict(runs.run()), {"acme": (100.0, None, 100.0, 1)})
+    assert report(runs) == REPORT | {"in/new.csv": ("PROCESSED", 1, 0, "100.0")}
+    assert runs.pipeline.own_ledger().count() == runs.landing.own_ledger().count() == runs.pipeline.log().count() == 7
+
+
+def test_run_takes_what_a_stopped_one_had_landed(spark, tmp_path):
+    put(tmp_path, "a.csv", FILES["in/a.csv"])
+    runs = FolderRuns(spark, str(tmp_path), new_work_dir(spark, "test-stopped"))
+    runs.land()
+    put(tmp_path, "b.csv", f"{H}\n1,acme,x,2.5,EUR,,\n")
+    assert as_dict(runs.run())["acme"] == (2.0, 0.5**0.5, 4.0, 2)
