@@ -14,6 +14,7 @@ from txnflow.functions.csv_record import USUAL_HEADER
 from txnflow.plans.folder_run import FolderRuns
 from txnflow.session import new_work_dir
 from txnflow.sources.records import read_lines, text_records
+from txnflow.streaming.watching import WatchedInbox
 
 
 def plain_records(text: str) -> list[str]:
@@ -170,3 +171,32 @@ def test_run_takes_what_a_stopped_one_had_landed(spark, tmp_path):
     runs.land()
     put(tmp_path, "b.csv", f"{H}\n1,acme,x,2.5,EUR,,\n")
     assert as_dict(runs.run())["acme"] == (2.0, 0.5**0.5, 4.0, 2)
+
+
+def test_watched_inbox_is_the_same_at_any_restart(spark, tmp_path):
+    """Files count once, as they arrived, over any number of polls."""
+    arrivals = [{p: FILES[p] for p in list(FILES)[k::3]} for k in range(3)]
+    whole = None
+    for number, polls in enumerate(([arrivals[0] | arrivals[1] | arrivals[2]], arrivals)):
+        inbox, root = tmp_path / f"inbox {number}", new_work_dir(spark, "test-watched")
+        inbox.mkdir()
+        for k, files in enumerate(polls):
+            for path, text in files.items():
+                put(inbox, path, text)
+            if k == 0:
+                put_rows(inbox, "in/rows.parquet", ROWS)
+            elif k == 2:
+                put(inbox, "in/a.csv", f"{H}\n1,acme,x,100.0,EUR,,\n")
+            # A new object each time: all that is remembered lies under its root.
+            watched = WatchedInbox(spark, str(inbox), root, max_rows=1)
+            watched.poll()
+        found = as_dict(watched.result())
+        whole = whole or found
+        assert_same(found, whole)
+        assert watched.ledger.read().count() == watched.landing.own_ledger().count() == watched.log.read().count()
+    nan = float("nan")
+    assert_same(whole, {
+        "acme": (1.75, 0.125**0.5, 3.5, 2), "acme, inc\nwest": (nan, None, nan, 1), "bolt": (4.0, None, 4.0, 1), None: (None, None, None, 0)})
+    epochs = watched.totals.results.epochs()
+    watched.poll()
+    assert watched.totals.results.epochs() == epochs

@@ -32,10 +32,11 @@ def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, max_file
     return reader.parquet(feed_dir)
 
 
-def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now from where the checkpoint left off, then stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
 from txnflow.functions import paths
@@ -22,14 +26,28 @@ SEEN = T.StructType(
 )
 
 
+def new_paths(listings: DataFrame) -> DataFrame:
+    """The first listing of each path that the stream has not had before; seen paths are keyed state in the checkpoint."""
+
+    def first(key: tuple[str], batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        # All rows of the path have to be read, also if they don't matter.
+        rows = [row for batch in batches for row in zip(batch["listed_at"], batch["size_bytes"], strict=True)]
+        if not seen.exists:
+            seen.update((True,))
+            yield pd.DataFrame([(key[0], *min(rows))], columns=SEEN.fieldNames())
+
+    return listings.groupBy("path").applyInPandasWithState(first, SEEN, "seen boolean", "update", GroupStateTimeout.NoTimeout)
+
+
 class IngestStream:
     """Lands newly listed inbox files, judged on their first listing.
 
     Paths already SENT in ``base_ledger`` count as seen before the stream
     starts. Every listed path is remembered, accepted or not, so what a later
     listing says never matters and the result is the same wherever the stream
-    stops and restarts. ``records`` holds the CSV text records of inbox files;
-    each epoch is one pass of a :class:`txnflow.plans.landing.Landing`.
+    stops and restarts. No epoch reads what earlier ones wrote, but for the last
+    number given. ``records`` holds the CSV text records of inbox files; each
+    epoch is one pass of a :class:`txnflow.plans.landing.Landing`.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame, records: DataFrame,
@@ -44,15 +62,15 @@ class IngestStream:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        known = self.seen.read(before=epoch).select("path")
-        self.seen.write(files.first_listings(batch).join(known, "path", "left_anti"), epoch)
+        self.seen.write(batch, epoch)
         pass_id = int(self.base_pass) + epoch + 1
-        plan = self.landing.plan(self.seen.read(only=[epoch]), before=pass_id)
+        plan = self.landing.plan(self.seen.read(only=[epoch]), before=pass_id, unseen=True)
         self.landing.land(plan.withColumn("route", F.lit("chunk")), self.records, pass_id)
 
     def run(self, feed_dir: str) -> None:
         """Land whatever the feed holds beyond the checkpoint, then stop."""
-        drain(read_feed(self.spark, feed_dir, LISTING_FEED), self.handle, self.checkpoint)
+        listings = read_feed(self.spark, feed_dir, LISTING_FEED).select("path", "listed_at", "size_bytes")
+        drain(new_paths(listings), self.handle, self.checkpoint, mode="update")
 
     def landed_paths(self) -> DataFrame:
         """Every path landed by the stream so far, with its first listing."""

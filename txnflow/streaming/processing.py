@@ -10,9 +10,10 @@ from txnflow import schemas
 from txnflow.functions import moments
 from txnflow.functions.batches import batch_id
 from txnflow.operators import stats, validation
-from txnflow.plans.processing import run_time
+from txnflow.plans.processing import run_time, spread_errors
 from txnflow.streaming.epochs import EpochTable
 from txnflow.streaming.feeds import OBJECT_FEED, drain, read_feed
+from txnflow.streaming.totals import RunningTotals
 
 SENDER = stats.SENDER
 
@@ -63,24 +64,38 @@ class ObjectStream:
             if batch.isEmpty():
                 return
             objects, records = _split(batch)
-            self.status.write(validation.file_status(records, objects), epoch)
-            status = self.status.read(only=[epoch])
-            self.quarantine.write(validation.corrupt_records(records), epoch)
-            self.process(records, objects, status, epoch)
-            at = F.lit(run_time()).cast("timestamp")
-            outcome = status.join(objects, "landed_name").select(
-                "landed_name", "status", batch_id(F.col("landed_at")).alias("batch_id")
-            )
-            self.log.write(outcome.select(at.alias("logged_at"), F.col("landed_name").alias("path"),
-                                          F.col("status").alias("message"), "batch_id"), epoch)
-            self.ledger.write(outcome.select(F.col("landed_name").alias("path"), "status",
-                                             F.lit(None).cast("string").alias("landed_name"),
-                                             "batch_id", at.alias("recorded_at")), epoch)
+            self.classify(objects, records, epoch)
         finally:
             batch.unpersist()
 
-    def process(self, records: DataFrame, objects: DataFrame, status: DataFrame, epoch: int) -> None:
-        """Statistics of the epoch; nothing for plain validation."""
+    def classify(self, objects: DataFrame, records: DataFrame, epoch: int, typed_rows: DataFrame | None = None,
+                 whole_sources: bool = False) -> None:
+        """Write an epoch's status, quarantine, statistics, log and ledger.
+
+        ``typed_rows`` are rows of those ``objects`` that need no validation. With
+        ``whole_sources``, one ERROR object of a source makes all its objects ERROR.
+        """
+        checked = validation.file_status(records, objects)
+        self.status.write(spread_errors(checked, objects) if whole_sources else checked, epoch)
+        status = self.status.read(only=[epoch])
+        self.quarantine.write(validation.corrupt_records(records), epoch)
+        rows = self.rows(records, status)
+        if typed_rows is not None:
+            typed = typed_rows.select("landed_name", F.nullif(SENDER, F.lit("")).alias(SENDER), "amount")
+            rows = rows.select(*typed.columns).unionByName(typed)
+        self.process(rows, objects, epoch)
+        at = F.lit(run_time()).cast("timestamp")
+        outcome = status.join(objects, "landed_name").select(
+            "landed_name", "status", batch_id(F.col("landed_at")).alias("batch_id")
+        )
+        self.log.write(outcome.select(at.alias("logged_at"), F.col("landed_name").alias("path"),
+                                      F.col("status").alias("message"), "batch_id"), epoch)
+        self.ledger.write(outcome.select(F.col("landed_name").alias("path"), "status",
+                                         F.lit(None).cast("string").alias("landed_name"),
+                                         "batch_id", at.alias("recorded_at")), epoch)
+
+    def process(self, rows: DataFrame, objects: DataFrame, epoch: int) -> None:
+        """Statistics of the epoch's transaction rows; nothing for plain validation."""
 
     def rows(self, records: DataFrame, status: DataFrame) -> DataFrame:
         processed = status.filter(F.col("status") == schemas.PROCESSED).select("landed_name")
@@ -101,9 +116,8 @@ class BatchStatsStream(ObjectStream):
         super().__init__(spark, root, max_files)
         self.states = EpochTable(spark, f"{self.root}/batch_state", BATCH_STATE)
 
-    def process(self, records, objects, status, epoch):
-        rows = stats.with_batch_id(self.rows(records, status), objects)
-        self.states.write(stats.sender_states(rows, ["batch_id"]), epoch)
+    def process(self, rows, objects, epoch):
+        self.states.write(stats.sender_states(stats.with_batch_id(rows, objects), ["batch_id"]), epoch)
 
     def result(self) -> DataFrame:
         merged = moments.combine_states(self.states.read(), ["batch_id", SENDER])
@@ -111,25 +125,23 @@ class BatchStatsStream(ObjectStream):
 
 
 class RunningStatsStream(ObjectStream):
-    """Per-sender statistics over every object so far.
+    """Per-sender statistics over every object so far, published whole after each run.
 
-    The complete state of each epoch is computed from the state of the
-    epoch before it and kept beside the checkpoint; the complete result is
-    written on every trigger.
+    The amounts of PROCESSED objects feed a streaming aggregate, whose state
+    lies in the checkpoint: see :class:`txnflow.streaming.totals.RunningTotals`.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_files: int | None = None):
         super().__init__(spark, root, max_files)
-        self.state = EpochTable(spark, f"{self.checkpoint}-state", schemas.STATE)
-        self.results = EpochTable(spark, f"{self.root}/results", schemas.RESULT)
+        self.totals = RunningTotals(spark, self.root, f"{self.checkpoint}/totals")
+        self.checkpoint = f"{self.checkpoint}/objects"
 
-    def process(self, records, objects, status, epoch):
-        batch_states = stats.sender_states(self.rows(records, status))
-        previous = self.state.latest(before=epoch)
-        merged = moments.combine_states(previous.unionByName(batch_states.select(*previous.columns)), [SENDER])
-        self.state.write(merged, epoch)
-        current = self.state.read(only=[epoch])
-        self.results.write(moments.to_measures(current, [SENDER]), epoch)
+    def process(self, rows, objects, epoch):
+        self.totals.add(rows.select(SENDER, "amount"), epoch)
+
+    def run(self, feed_dir: str) -> None:
+        super().run(feed_dir)
+        self.totals.update()
 
     def result(self) -> DataFrame:
-        return self.results.latest()
+        return self.totals.result()
