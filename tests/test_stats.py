@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from txnflow.functions import moments
-from txnflow.operators import stats
+from txnflow.operators import stats, transactions
 
 SCHEMA = "account_sender_name string, amount double, batch_id bigint"
 
@@ -86,7 +86,8 @@ def test_published_result_round_trip(spark):
     result = stats.sender_stats(rows_df(spark))
     state = stats.published_result_to_state(result)
     empty = spark.createDataFrame([], "account_sender_name string, n bigint, total double, m2 double")
-    assert_same(as_dict(stats.merge_results(state, empty)), GOLDEN)
+    assert_same(as_dict(stats.merge_stats(state)), GOLDEN)
+    assert_same(as_dict(stats.merge_with_published(result, empty)), GOLDEN)
 
 
 @settings(max_examples=8, deadline=None)
@@ -117,3 +118,22 @@ def test_measures_from_state_edges(spark):
     got = as_dict(moments.to_measures(df, ["account_sender_name"]))
     assert got["a"] == (None, None, None, 0)
     assert got["b"] == (5.0, None, 5.0, 1)
+
+
+def test_published_row_without_a_sum_still_spreads(spark):
+    published = spark.createDataFrame(
+        [("a", 10.0, 2.0, None, 3), ("b", None, None, None, 0), ("c", 1.0, None, 1.0, 1)],
+        "account_sender_name string, mean_amount double, std_amount double, sum_amount double, count_amount bigint")
+    new = spark.createDataFrame([("a", 1, 20.0, 0.0), ("b", 1, 5.0, 0.0)], "account_sender_name string, n bigint, total double, m2 double")
+    got = as_dict(stats.merge_with_published(published, new))
+    # 2^2 * (3 - 1) + 0 + 3 * 1 * (10 - 20)^2 / 4 = 83, over 4 - 1.
+    assert close(got["a"][1], (83 / 3) ** 0.5) and got["a"][2:] == (20.0, 4)
+    assert got["b"] == (5.0, None, 5.0, 1) and got["c"] == (1.0, None, 1.0, 1)
+
+
+def test_account_flows(spark):
+    rows = spark.createDataFrame(
+        [("a", "b", 5.0, "EUR"), ("a", "a", -2.0, "EUR"), (None, "b", 1.0, None), ("b", "a", None, "EUR"), ("c", "a", float("nan"), "EUR")],
+        "account_sender_name string, account_receiver_name string, amount double, currency string")
+    got = {(r.account, r.currency): tuple(r)[2:] for r in transactions.account_flows(rows).collect()}
+    assert got == {("a", "EUR"): (2, 3.0, 1, -2.0), ("b", "EUR"): (0, 0.0, 1, 5.0), (None, None): (1, 1.0, 0, 0.0), ("b", None): (0, 0.0, 1, 1.0)}

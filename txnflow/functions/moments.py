@@ -71,13 +71,15 @@ def combine_states(states: DataFrame, keys: list[str]) -> DataFrame:
 
     One window over the key gives the combined mean; the group-by that
     follows reuses the window's partitioning, so there is a single shuffle of
-    the (already aggregated) states.
+    the (already aggregated) states. A state with a count but no total, as some
+    published results have, takes part by its ``mean`` if there is such a column.
     """
     by_key = Window.partitionBy(*keys)
     n, total, m2 = F.col("n"), F.col("total"), F.col("m2")
     live_total = F.when(n > 0, total)
-    mean_all = F.sum(live_total).over(by_key) / F.sum(n).over(by_key)
-    spread = F.when(n > 0, m2 + n * F.pow(total / n - mean_all, 2)).otherwise(F.lit(0.0))
+    known = F.coalesce(live_total, F.when(n > 0, F.col("mean") * n)) if "mean" in states.columns else live_total
+    mean_all = F.sum(known).over(by_key) / F.sum(F.when(known.isNotNull(), n)).over(by_key)
+    spread = F.when(n > 0, m2 + F.coalesce(n * F.pow(known / n - mean_all, 2), F.lit(0.0))).otherwise(F.lit(0.0))
     return (
         states.withColumn("_spread", spread)
         .groupBy(*keys)

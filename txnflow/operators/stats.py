@@ -57,10 +57,15 @@ def published_result_to_state(result: DataFrame) -> DataFrame:
     )
 
 
-def merge_results(old_state: DataFrame, new_state: DataFrame) -> DataFrame:
-    """Measures of old and new state together, as if aggregated in one pass."""
+def merge_with_published(result: DataFrame, new_state: DataFrame) -> DataFrame:
+    """Measures of a published result and new state together, as if aggregated in one pass."""
     cols = [SENDER, "n", "total", "m2"]
-    return merge_stats(old_state.select(*cols).unionByName(new_state.select(*cols)))
+    old = result.select(
+        SENDER,
+        *moments.state_from_measures(F.col("mean_amount"), F.col("std_amount"), F.col("sum_amount"), F.col("count_amount")),
+        F.col("mean_amount").alias("mean"),
+    )
+    return merge_stats(old.unionByName(new_state.select(*cols), allowMissingColumns=True))
 
 
 def stats_state_by_batch(batch_states: DataFrame) -> DataFrame:

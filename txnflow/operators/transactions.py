@@ -57,3 +57,23 @@ def distinct_transactions(bound: DataFrame) -> DataFrame:
     typed = rec.typed_fields([F.col(f"_{c}") for c in TRANSACTION_FIELDS])
     rows = bound.filter("good").select(*[typed[c].alias(c) for c in TRANSACTION_FIELDS])
     return rows.groupBy(*TRANSACTION_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def account_flows(transactions: DataFrame) -> DataFrame:
+    """Count and sum of amounts sent and received, per account and currency; NULL and NaN amounts are left out.
+
+    Each transaction becomes one row for its sender and one for its receiver,
+    which a single aggregate sums up, so a busy account is reduced in each task.
+    """
+    sides = F.array(
+        F.struct(F.col("account_sender_name").alias("account"), F.lit(True).alias("sent")),
+        F.struct(F.col("account_receiver_name").alias("account"), F.lit(False).alias("sent")),
+    )
+    moved = transactions.filter(F.col("amount").isNotNull() & ~F.isnan("amount")).select("currency", "amount", F.inline(sides))
+
+    def total(sent: bool) -> list:
+        mine = F.col("sent") == F.lit(sent)
+        name = "sent" if sent else "received"
+        return [F.count_if(mine).alias(f"{name}_count"), F.coalesce(F.sum(F.when(mine, F.col("amount"))), F.lit(0.0)).alias(f"{name}_amount")]
+
+    return moved.groupBy("account", "currency").agg(*total(True), *total(False))

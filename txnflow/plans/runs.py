@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from threading import Barrier
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import schemas
 from txnflow.operators import ledger as ledger_ops
-from txnflow.operators import validation
+from txnflow.operators import stats, validation
 from txnflow.plans.landing import Landing, due_contents, inbox_records
 from txnflow.plans.processing import BatchPipeline, StoppedRun
 from txnflow.session import new_work_dir
 from txnflow.sinks.results import read_result, write_single_csv
 from txnflow.sources.stored import read_or_empty
-from txnflow.tables import Tables
+from txnflow.tables import Tables, stored
 
 # The query run when the caller gives none.
 AMOUNTS_BY_CURRENCY_AND_MONTH = """
@@ -58,10 +62,46 @@ def rerun_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.own_ledger().select(F.col("path").alias("landed_name"), "status")
 
 
+def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs started at once, and one more for what they left: the statistics of all results that they stored."""
+    pipeline, t = _pipeline(spark, folder, "overlapping")
+    both = t.landed_objects.unionByName(t.recent_objects), t.landed_records.unionByName(t.recent_records)
+    started = Barrier(2)
+
+    def one(_: int) -> None:
+        started.wait()
+        BatchPipeline(spark, pipeline.root, pipeline.base_ledger).run(*both)
+
+    with ThreadPoolExecutor(2) as threads:
+        list(threads.map(one, range(2)))
+    pipeline.run(*both)
+    results = [stats.published_result_to_state(pipeline.result(b)) for b in pipeline.committed()]
+    none = spark.createDataFrame([], schemas.STATE)
+    return stats.merge_stats(reduce(DataFrame.unionByName, results, none))
+
+
+def legacy_cutover(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over text ledgers and a published result, and process every object that they don't name.
+
+    Returns the published result updated with the new rows, as written to one CSV file.
+    """
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "cutover")
+    saved = t.ledger_texts.agg(F.max("saved_at")).first()[0]
+    imported = stored(ledger_ops.text_import(t.ledger_texts).select(
+        "path", "status", F.lit(None).cast("string").alias("landed_name"), F.lit(0).cast("bigint").alias("batch_id"),
+        F.lit(saved).cast("timestamp").alias("recorded_at")), "imported-ledger")
+    pipeline = BatchPipeline(spark, root, base_ledger=imported)
+    pipeline.run(t.landed_objects.unionByName(t.recent_objects), t.landed_records.unionByName(t.recent_records))
+    path = f"{root}/published"
+    write_single_csv(stats.merge_with_published(t.published_results, pipeline.state()), path)
+    return read_result(spark, path)
+
+
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after one run: existing rows, then one outcome row per pending object."""
     pipeline, t = _pipeline(spark, folder, "ledger-append")
-    pipeline.run(t.landed_objects, t.landed_records)
+    pipeline.run(t.landed_objects.unionByName(t.recent_objects), t.landed_records.unionByName(t.recent_records))
     return pipeline.ledger()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.operators import stats, validation
+from txnflow.operators import stats, transactions, validation
 from txnflow.tables import Tables
 
 SENDER = stats.SENDER
@@ -51,9 +51,7 @@ def published_result_to_state(spark: SparkSession, folder: str) -> DataFrame:
 def merge_with_published_result(spark: SparkSession, folder: str) -> DataFrame:
     """The published result updated with the statistics of all landed rows."""
     t = Tables(spark, folder)
-    old = stats.published_result_to_state(t.published_results)
-    new = stats.sender_states(_rows(t))
-    return stats.merge_results(old, new)
+    return stats.merge_with_published(t.published_results, stats.sender_states(_rows(t)))
 
 
 def result_project(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +101,10 @@ def all_source_stats(spark: SparkSession, folder: str) -> DataFrame:
     cols = [SENDER, "amount"]
     both = _rows(t).select(*cols).unionByName(t.inbound_parquet_rows.select(*cols))
     return stats.sender_stats(both)
+
+
+def account_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Money sent and received per account and currency, each transaction counted once."""
+    records = Tables(spark, folder).landed_records
+    bound = transactions.bound_records(records, transactions.headers(records))
+    return transactions.account_flows(transactions.distinct_transactions(bound))
