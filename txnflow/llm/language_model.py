@@ -32,6 +32,8 @@ BASE_COUNT = 0.1
 # The weights are learned from frequencies rounded to this part of a doubling.
 ROUNDED = 8
 NEVER = -(10**6)
+# Stands for a missing doc_id in the coded blocks.
+NO_ID = -(2**63)
 CODED = "block string, learns boolean, ids binary, folds binary, lengths binary, words binary, tokens binary"
 SCORE = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -62,7 +64,7 @@ def coded(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame(last, columns=[c.split()[0] for c in CODED.split(", ")])
 
     fold = F.coalesce(id_remainder(F.col("doc_id"), FOLDS), F.lit(0)).alias("fold")
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), fold, "text").mapInPandas(code, CODED)
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), fold, "text").mapInPandas(code, CODED)
 
 
 class Block:
@@ -159,8 +161,8 @@ def scored_documents(documents: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (words
     by frequency alone, with 0.1 added) and score (log10 probability by the
     interpolated model). Null and empty texts are an end alone. Repeated rows
-    each count and each have a row; rows without doc_id are left out. An empty
-    table gives an empty result.
+    each count and each have a row; rows without doc_id count as held out. An
+    empty table gives an empty result.
     """
     parts = shuffle_parts(documents.sparkSession)
     blocks = stored(coded(documents), "coded-documents")
@@ -199,4 +201,5 @@ def scored_documents(documents: DataFrame) -> DataFrame:
         sums = [np.add.reduceat(v, block.starts) for v in (base[block.tokens], np.log10(chance)[block.pair_of], (word > 0)[block.tokens].astype(np.int64))]
         return pd.DataFrame({"doc_id": block.ids, "held_out": block.folds == 0, "n_tokens": block.lengths, "n_known": sums[2], "train_tokens": tokens, "base_score": sums[0], "score": sums[1]})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, SCORE)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, SCORE)
+    return scored.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -17,8 +17,12 @@ HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|title"
 # An open one of these ends where another of the same group begins.
 CLOSES = {**dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6"), "p"), "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td"}
 
+# What stands between a tag's name and its end. A quote opens a value only after an equals sign; elsewhere it is a character like others.
+VALUE = r"""=\s*+"[^"]*+"|=\s*+'[^']*+'"""
+ATTRIBUTES = rf"(?:{VALUE}|[^>])*+"
+
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/][^<>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:{VALUE}|/(?!>)|[^>/])*+/>|<({HIDDEN})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|<[!?][^>]*>|<[a-zA-Z/][^<>]*\Z",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -29,7 +29,9 @@ THRESHOLD = 0.3
 # Whole texts of so many labelled rows, at most, are used for training.
 MAX_TOXIC_ROWS = 1200
 MAX_CLEAN_ROWS = 1800
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+# So many texts are split into words at once.
+TEXTS_AT_ONCE = 200
 
 
 def word_ngrams(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +78,10 @@ class ToxicityModel:
     def scores(self, texts: list[str | None], cache: dict[str, float] | None = None) -> np.ndarray:
         """Probability that each text is toxic; null and empty texts get that of no words at all."""
         cache = {} if cache is None else cache
+        parts = [self.log_odds(texts[at : at + TEXTS_AT_ONCE], cache) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]), -30, 30)))
+
+    def log_odds(self, texts: list[str | None], cache: dict[str, float]) -> np.ndarray:
         split = [distinct_words(t) for t in texts]
         new = list({w for words in split for w in words if w not in cache})
         if len(cache) + len(new) > CACHED_WORDS:
@@ -86,7 +92,7 @@ class ToxicityModel:
         for i, words in enumerate(split):
             if words:
                 out[i] += passage_means(np.fromiter(map(cache.__getitem__, words), float, len(words))).max()
-        return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
+        return out
 
 
 @dataclass
