@@ -37,6 +37,20 @@ def test_pages_without_some_end_tags():
     assert texts('<p>One <svg viewBox="0 0 1 1"/> two<svg><text>no</text></svg><p>Three') == [("One two", ("p",)), ("Three", ("p",))]
 
 
+def test_quotes_in_attributes_are_no_text():
+    page = """<p class="a"">One</p><p title=Bob's>two</p><p title='x > "y"' data-x = "a>b">three</p><a href="/a"b">four</a><p x="1" y="2" z='"""
+    assert [b.text for b in blocks(page)] == ["One", "two", "three", "four"]
+    assert blocks("<p " + 'a="b" ' * 3_000) == []
+
+
+def test_large_and_repeated_vectors(spark):
+    rows = [(0, [1e200, 1e200], "x"), (1, [3e200, 1e200], "x"), (2, [1e-200, 1e-200], "y"), (2, [1e-200, 1e-200], "y"), (3, [-1.0, 0.0], None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, query_id string")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0, k=9).collect()
+    assert [r["vec_id"] for r in found] == [2, 2, 1, 3]
+    assert np.allclose([r["score"] for r in found], [1, 1, 4 / 20**0.5, -(0.5**0.5)])
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(600, 16))

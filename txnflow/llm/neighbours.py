@@ -4,7 +4,8 @@ Vectors are projected on random directions, and each direction keeps its values
 sorted. Around a query's own value a window is opened in every direction, and
 vectors that lie in enough windows at once are compared with the query exactly.
 If too few of those are near enough, all windows widen together: the same sorted
-arrays serve every radius. Query blocks meet data blocks in tasks of bounded size.
+arrays serve every radius, and only what is new in a window is counted. Query blocks
+meet data blocks in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,12 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIRECTIONS = 64
-# Half the width of a window at radius 1, in standard deviations of a projection.
-HALF_WIDTH = 0.8
-# Share of the directions in which a vector must collide; one at the radius itself does so in 58 % of them.
-COLLISIONS = 0.45
-WIDENING = 1.15
-FIRST_RADIUS = 0.2
+# Half the width of a window at radius 1. The projections of two unit vectors at that distance differ by 1, as a standard deviation.
+HALF_WIDTH = 0.5
+# Share of the directions in which a vector must collide; one at the radius itself does so in 38 % of them.
+COLLISIONS = 0.3
+WIDENING = 1.3
+FIRST_RADIUS = 0.6
+# Unit vectors at this distance are opposite, so no radius needs to be larger.
+LAST_RADIUS = 2.0
+# Sorted arrays lie one behind the other, so far apart that no window reaches the next one.
+APART = 64.0
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 
@@ -31,30 +36,47 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors divided by a power of two near their largest component, which keeps every cosine and overflows nowhere."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1))[1][:, None])
+
+
 def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple]:
     """The ``k`` nearest found for each query among ``vectors``: query id, vector id, cosine."""
+    vectors, queries = scaled(vectors), scaled(queries)
     lengths, query_lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), np.sqrt(np.einsum("ij,ij->i", queries, queries))
     directions = np.random.default_rng(11).normal(size=(vectors.shape[1], DIRECTIONS))
-    projected = (vectors / lengths[:, None]) @ directions
-    order = np.argsort(projected, axis=0, kind="stable").astype(np.int32).T.copy()
-    values = np.take_along_axis(projected, order.T, 0).T.copy()
-    centres = (queries / query_lengths[:, None]) @ directions
+    # The projection of a unit vector is at most as long as the direction.
+    directions *= np.minimum(1, APART / 4 / np.sqrt((directions**2).sum(0)))
+    projected = ((vectors / lengths[:, None]) @ directions).T
+    places = APART * np.arange(DIRECTIONS)
+    order = np.argsort(projected, axis=1, kind="stable")
+    values = (np.take_along_axis(projected, order, 1) + places[:, None]).ravel()
+    order = order.ravel()
+    centres = (queries / query_lengths[:, None]) @ directions + places
     found = []
     for q, centre in enumerate(centres):
-        others = int((ids != query_ids[q]).sum())
-        radius, seen, score = FIRST_RADIUS, np.zeros(len(ids), bool), np.full(len(ids), -np.inf)
+        others = ids != query_ids[q]
+        wanted = min(k, int(others.sum()))
+        radius, seen, score = FIRST_RADIUS, ~others, np.full(len(ids), -np.inf)
+        count, low = np.zeros(len(ids), np.int64), np.searchsorted(values, centre)
+        high = low
         while True:
-            half = HALF_WIDTH * radius
-            windows = [o[a:b] for o, (a, b) in zip(order, (np.searchsorted(v, (c - half, c + half)) for v, c in zip(values, centre, strict=True)), strict=True)]
-            count = np.bincount(np.concatenate(windows), minlength=len(ids))
-            new = np.flatnonzero((count >= COLLISIONS * DIRECTIONS) & ~seen & (ids != query_ids[q]))
-            seen[new] = True
-            score[new] = np.einsum("ij,j->i", vectors[new], queries[q]) / (lengths[new] * query_lengths[q])
+            # The last radius opens every window wholly, so that nothing is left out.
+            half = HALF_WIDTH * radius if radius < LAST_RADIUS else APART / 2
+            wider = np.searchsorted(values, centre - half), np.searchsorted(values, centre + half)
+            new = [order[a:b] for a, b in zip(np.append(wider[0], high), np.append(low, wider[1]), strict=True)]
+            low, high = wider
+            count += np.bincount(np.concatenate(new), minlength=len(ids))
+            near = np.flatnonzero((count >= COLLISIONS * DIRECTIONS) & ~seen)
+            seen[near] = True
+            score[near] = np.einsum("ij,j->i", vectors[near], queries[q]) / (lengths[near] * query_lengths[q])
             # Unit vectors at this distance or nearer have this cosine or more.
-            if (score >= 1 - radius**2 / 2).sum() >= min(k, others) or radius > 64:
+            if (score >= 1 - radius**2 / 2).sum() >= wanted or radius >= LAST_RADIUS:
                 break
             radius *= WIDENING
-        held = np.flatnonzero(seen)
+        least = -np.partition(-score, wanted - 1)[wanted - 1] if wanted else np.inf
+        held = np.flatnonzero(score >= least)
         best = held[np.lexsort((ids[held], -score[held]))[:k]]
         found += [(query_ids[q], ids[i], score[i]) for i in best]
     return found
