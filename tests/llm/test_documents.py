@@ -202,3 +202,29 @@ def test_toxicity_knows_unseen_misspellings(spark, nothing):
     held_out = [i for i, _ in labels if found[i]["held_out"]]
     assert np.mean([found[i]["predicted"] == (i % 3 == 0) for i in held_out]) > 0.95
     assert toxicity.toxicity(nothing, known).count() == 0
+
+
+def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch):
+    """Near copies that are hardly too different: groups equal brute force, and no task returns more rows than it reads."""
+    rng = random.Random(8)
+    base = [f"word{i}" for i in range(100)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(2, 98), 1 if i % 9 == 0 else 2):
+            words[at] = f"own{i}at{at}"
+        rows.append((i, " ".join(words), "", 1, ""))
+    written = {}
+    usual = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, name: written.setdefault(f"{name} {len(written)}", usual(df, name)))
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    sets = [{tuple(r[1].split()[k : k + 5]) for k in range(96)} for r in rows]
+    group = list(range(300))
+    for a, b in combinations(range(300), 2):
+        both = len(sets[a] & sets[b])
+        if group[a] != group[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert found == dict(enumerate(group)) and 1 < len(set(group)) < 300
+    sizes = [(name.split()[0], df.count()) for name, df in written.items()]
+    assert [n for name, n in sizes if name == "similar"][-1] < next(n for name, n in sizes if name == "possible-partners")

@@ -188,14 +188,9 @@ def possible(pairs: DataFrame, classes: DataFrame, similarity: tuple[int, int])
     return pairs.join(left, "a").join(right, "b").mapInPandas(screen, "a long, b long")
 
 
-def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """Those pairs (a, b) of set ids whose sets are similar enough, compared exactly.
-
-    The sets are made again from one text each, for the sets in ``pairs`` only.
-    """
-    similar, of = similarity
-    involved = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    involved = stored(classes.join(involved, "set_id", "left_semi").select(F.col("first").alias("doc_id")), "involved")
+def shingle_sets(ids: DataFrame, documents: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """The shingles of the sets in ``ids`` (set_id), made again from one text each: set_id, shingles."""
+    involved = stored(classes.join(ids.distinct(), "set_id", "left_semi").select(F.col("first").alias("doc_id")), "involved")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batches:
@@ -203,7 +198,13 @@ def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words:
             yield pd.DataFrame({"set_id": list(map(set_id, sets)), "shingles": [s.tobytes() for s in sets]})
 
     texts = rows_of(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), involved)
-    sets = stored(texts.mapInPandas(sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "compared-sets")
+    return stored(texts.mapInPandas(sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "compared-sets")
+
+
+def verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Those pairs (a, b) of set ids whose sets are similar enough, compared exactly."""
+    similar, of = similarity
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), documents, classes, words)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -251,28 +252,83 @@ def dealt_out(placed: DataFrame, parts: int) -> DataFrame:
     return rows.select(task.alias("task"), F.xxhash64("signature", *pair).alias("block"), "set_id", "component_id")
 
 
-def possible_across(placed: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of sets of different groups that share a signature and may be similar."""
+def member_blocks(rows: pd.DataFrame) -> Iterator[np.ndarray]:
+    """The places of each block's sets in ``rows``; blocks with the same sets come once."""
+    ids, seen = rows["set_id"].to_numpy(), set()
+    for at in rows.groupby("block").indices.values():
+        at = at[np.argsort(ids[at])]
+        if (members := ids[at].tobytes()) not in seen:
+            seen.add(members)
+            yield at
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+
+def with_possible_partner(blocks: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Sets that may be similar to one of another group in the same block: task, set_id."""
+
+    def screen(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
-        sizes, group, ids = (rows[c].to_numpy() for c in ("n_shingles", "component_id", "set_id"))
-        found = [np.zeros((0, 2), np.int64)]
-        seen = set()
-        for at in rows.reset_index(drop=True).groupby("block").indices.values():
-            at = at[np.argsort(ids[at])]
-            if (members := ids[at].tobytes()) in seen:
-                continue
-            seen.add(members)
+        sizes, group = rows["n_shingles"].to_numpy(), rows["component_id"].to_numpy()
+        number, ids = pd.factorize(rows["set_id"])
+        found = np.zeros(len(ids), bool)
+        for at in member_blocks(rows):
             for k, i in enumerate(at[:-1]):
-                others = at[k + 1 :][group[at[k + 1 :]] != group[i]]
-                near = others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)] if len(others) else others
-                if len(near):
-                    found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], 1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                others = at[k + 1 :]
+                # A pair of sets that have a partner already needs no look.
+                others = others[(group[others] != group[i]) & ~(found[number[i]] & found[number[others]])]
+                if len(others):
+                    near = others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)]
+                    found[number[near]] = True
+                    found[number[i]] |= len(near) > 0
+        return pd.DataFrame({"task": rows["task"].iloc[0], "set_id": np.asarray(ids)[found]})
+
+    rows = blocks.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
+    return stored(rows.groupBy("task").applyInPandas(screen, "task int, set_id long"), "possible-partners")
 
-    rows = dealt_out(placed, 4 * shuffle_parts(placed.sparkSession)).join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    return rows.groupBy("task").applyInPandas(compare, "a long, b long").distinct()
+
+def links_across(placed: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Links (a, b) that connect all groups with similar sets that share a signature.
+
+    Sets of different groups are compared exactly, within a task. Once a link is
+    found, their groups are one there, so each link returned connects two groups.
+    """
+    similar, of = similarity
+    blocks = stored(dealt_out(placed, 4 * shuffle_parts(placed.sparkSession)), "signature-blocks")
+    near = with_possible_partner(blocks, classes, similarity)
+    sets = near.join(shingle_sets(near.select("set_id"), documents, classes, words), "set_id")
+
+    def connect(rows: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(rows) and len(sets):
+            shingles = [np.frombuffer(s, np.uint64) for s in sets["shingles"]]
+            sizes = np.array(list(map(len, shingles)))
+            known, columns = np.unique(np.concatenate(shingles), return_inverse=True)
+            columns = np.split(columns, np.cumsum(sizes)[:-1])
+            place = {s: k for k, s in enumerate(sets["set_id"])}
+            rows = rows.reset_index(drop=True)
+            number, ids = rows["set_id"].map(place).to_numpy(), sets["set_id"].to_numpy()
+            group = np.zeros(len(ids), np.int64)
+            group[number] = rows["component_id"]
+            mine = np.zeros(len(known), bool)
+            for at in member_blocks(rows):
+                at = number[at]
+                for k, i in enumerate(at[:-1]):
+                    others = at[k + 1 :]
+                    others = others[group[others] != group[i]]
+                    if not len(others):
+                        continue
+                    mine[columns[i]] = True
+                    starts = np.cumsum(sizes[others]) - sizes[others]
+                    both = np.add.reduceat(mine[np.concatenate([columns[j] for j in others])], starts, dtype=np.int64)
+                    mine[columns[i]] = False
+                    for j in others[of * both >= similar * (sizes[i] + sizes[others] - both)]:
+                        if group[j] != group[i]:
+                            links.append((ids[i], ids[j]))
+                            group[group == group[j]] = group[i]
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    members = blocks.join(near, ["task", "set_id"], "left_semi")
+    return stored(members.groupBy("task").cogroup(sets.groupBy("task")).applyInPandas(connect, "a long, b long"), "similar")
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
@@ -295,8 +351,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tupl
     pairs = nearest.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b")
     pairs = stored(possible(pairs, classes, similarity), "pairs")
     links = verified(pairs, documents, classes, words, similarity)
-    rest = stored(possible_across(apart(met, components(links)), classes, similarity), "pairs")
-    links = links.unionByName(verified(rest, documents, classes, words, similarity))
+    links = links.unionByName(links_across(apart(met, components(links)), documents, classes, words, similarity))
 
     # In terms of documents: the smallest id of a set stands for it.
     named = classes.select(F.col("set_id").alias("a"), F.col("first").alias("first_a"))
@@ -304,6 +359,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tupl
     grouped = components(links).withColumnRenamed("id", "first")
     ids = classes.join(grouped, "first", "left").where("copies > 1 or component_id is not null")
     ids = ids.select("set_id", F.coalesce("component_id", "first").alias("component_id"))
-    return rows.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("set_id"))).join(ids, "set_id", "left").select(
+    found = rows.where("n_shingles > 0").join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    return found.unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
