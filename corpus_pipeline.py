@@ -29,7 +29,10 @@ def one_of_each(docs: DataFrame, row: str, groups: DataFrame, stays: Column) ->
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model rejects; labelled rows of ``docs`` train it."""
+    """Drop documents that the toxicity model rejects; labelled rows of ``docs`` train it.
+
+    Null and empty texts, and rows without a doc_id, are scored like all others.
+    """
     model = toxic.fit(docs, read(spark, sf_dir, "labels"))
     return docs.where(toxic.score(F.col("text"), model) < toxic.THRESHOLD)
 
@@ -50,18 +53,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source has its target share of words.
+    """Repeat or leave out rows, so that each source has its target share of words.
 
-    Rows without a doc_id are left out.
+    Null and blank texts have no words and may be left out.
     """
+    docs, row = numbered(docs, "numbered")
     copies = unused_name(docs, "copies")
-    take = mixing.document_copies(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
-    repeated = docs.join(take, "doc_id").withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.select(docs.columns)
+    sizes = docs.select(F.col(row).alias("doc_id"), "text", "source")
+    take = mixing.document_copies(sizes).where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(copies))
+    repeated = docs.join(take, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.drop(row, copies)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 1024."""
+    """Place the documents' tokens in sequences of 1024; a null or empty text is an end token alone."""
     return packing.packed(docs)
 
 
