@@ -204,7 +204,8 @@ def test_toxicity_knows_unseen_misspellings(spark, nothing):
     assert toxicity.toxicity(nothing, known).count() == 0
 
 
-def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("pairs_per_set", [0, 2])
+def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch, pairs_per_set):
     """Near copies that are hardly too different: groups equal brute force, and no task returns more rows than it reads."""
     rng = random.Random(8)
     base = [f"word{i}" for i in range(100)]
@@ -216,6 +217,7 @@ def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch):
         rows.append((i, " ".join(words), "", 1, ""))
     written = {}
     usual = jaccard.stored
+    monkeypatch.setattr(jaccard, "PAIRS_PER_SET", pairs_per_set)
     monkeypatch.setattr(jaccard, "stored", lambda df, name: written.setdefault(f"{name} {len(written)}", usual(df, name)))
     found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     sets = [{tuple(r[1].split()[k : k + 5]) for k in range(96)} for r in rows]
@@ -227,4 +229,5 @@ def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch):
             group = [low if g == high else g for g in group]
     assert found == dict(enumerate(group)) and 1 < len(set(group)) < 300
     sizes = [(name.split()[0], df.count()) for name, df in written.items()]
-    assert [n for name, n in sizes if name == "similar"][-1] < next(n for name, n in sizes if name == "possible-partners")
+    returned, blocks = (next(n for name, n in sizes if name == wanted) for wanted in ("possible-pairs", "signature-blocks"))
+    assert next(n for name, n in sizes if name == "connecting") < returned < blocks

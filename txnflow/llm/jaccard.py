@@ -36,6 +36,8 @@ PART_SHINGLES = 3
 # Sets of one signature are compared in blocks of about so many against as many.
 BLOCK = 512
 SPREAD = 8
+# A task returns so many pairs for each of its sets at most; beyond that, it returns the sets.
+PAIRS_PER_SET = 2
 
 
 @cache
@@ -262,39 +264,56 @@ def member_blocks(rows: pd.DataFrame) -> Iterator[np.ndarray]:
             yield at
 
 
-def with_possible_partner(blocks: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Sets that may be similar to one of another group in the same block: task, set_id."""
+def possible_across(blocks: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Sets of different groups in one block that may be similar: task, a, b.
+
+    A task with few such pairs for its sets returns them. Where many sets are
+    alike, their pairs would outnumber them by far, so the task returns each set
+    with a partner once, as ``a`` without ``b``.
+    """
 
     def screen(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.reset_index(drop=True)
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
         sizes, group = rows["n_shingles"].to_numpy(), rows["component_id"].to_numpy()
         number, ids = pd.factorize(rows["set_id"])
-        found = np.zeros(len(ids), bool)
+        found, pairs, held = np.zeros(len(ids), bool), [np.zeros((0, 2), np.int64)], 0
         for at in member_blocks(rows):
             for k, i in enumerate(at[:-1]):
                 others = at[k + 1 :]
-                # A pair of sets that have a partner already needs no look.
-                others = others[(group[others] != group[i]) & ~(found[number[i]] & found[number[others]])]
+                others = others[group[others] != group[i]]
+                if held > PAIRS_PER_SET * len(ids):
+                    # A pair of sets that have a partner already needs no look.
+                    others = others[~(found[number[i]] & found[number[others]])]
                 if len(others):
-                    near = others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)]
-                    found[number[near]] = True
+                    near = number[others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)]]
+                    found[near] = True
                     found[number[i]] |= len(near) > 0
-        return pd.DataFrame({"task": rows["task"].iloc[0], "set_id": np.asarray(ids)[found]})
+                    if held <= PAIRS_PER_SET * len(ids):
+                        pairs.append(np.stack([np.full(len(near), number[i]), near], 1))
+                        held += len(near)
+        ids = np.asarray(ids)
+        if held > PAIRS_PER_SET * len(ids):
+            return pd.DataFrame({"task": rows["task"].iloc[0], "a": ids[found], "b": pd.array([None] * found.sum(), "Int64")})
+        few = np.unique(np.sort(ids[np.concatenate(pairs)], 1), axis=0)
+        return pd.DataFrame({"task": rows["task"].iloc[0], "a": few[:, 0], "b": few[:, 1]})
 
     rows = blocks.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    return stored(rows.groupBy("task").applyInPandas(screen, "task int, set_id long"), "possible-partners")
+    return stored(rows.groupBy("task").applyInPandas(screen, "task int, a long, b long"), "possible-pairs")
 
 
 def links_across(placed: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
     """Links (a, b) that connect all groups with similar sets that share a signature.
 
-    Sets of different groups are compared exactly, within a task. Once a link is
-    found, their groups are one there, so each link returned connects two groups.
+    Single pairs are compared by themselves. Where many sets may be alike, they are
+    compared within the task: once a link is found, their groups are one there,
+    so each link that it returns connects two groups.
     """
     similar, of = similarity
     blocks = stored(dealt_out(placed, 4 * shuffle_parts(placed.sparkSession)), "signature-blocks")
-    near = with_possible_partner(blocks, classes, similarity)
+    possible_links = possible_across(blocks, classes, similarity)
+    single = verified(possible_links.where("b is not null").select("a", "b").distinct(), documents, classes, words, similarity)
+    near = possible_links.where("b is null").select("task", F.col("a").alias("set_id"))
     sets = near.join(shingle_sets(near.select("set_id"), documents, classes, words), "set_id")
 
     def connect(rows: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
@@ -328,7 +347,7 @@ def links_across(placed: DataFrame, documents: DataFrame, classes: DataFrame, wo
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     members = blocks.join(near, ["task", "set_id"], "left_semi")
-    return stored(members.groupBy("task").cogroup(sets.groupBy("task")).applyInPandas(connect, "a long, b long"), "similar")
+    return single.unionByName(stored(members.groupBy("task").cogroup(sets.groupBy("task")).applyInPandas(connect, "a long, b long"), "connecting"))
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
