@@ -29,7 +29,7 @@ def test_mix_and_packing_keep_rows_without_ids(spark, data_root):
     docs = spark.createDataFrame(rows, SCHEMA)
     mixed = corpus_pipeline.source_mix(spark, docs, "").collect()
     words = {s: sum(len((t or "").split()) for _, t, x in rows if x == s) for s in ("a", "b", None)}
-    taken = {s: sum(len(r["text"].split()) for r in mixed if r["source"] == s) for s in words}
+    taken = {s: sum(len((r["text"] or "").split()) for r in mixed if r["source"] == s) for s in words}
     assert abs(sum(taken.values()) - 1.5 * sum(words.values())) <= 3 * 60
     assert {r["text"] for r in mixed} <= {t for _, t, _ in rows}
     assert corpus_pipeline.packed_sequences(spark, docs, "").select("sequence_id", "offset").distinct().count() == len(rows)
