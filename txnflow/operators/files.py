@@ -139,7 +139,8 @@ def duplicate_landings(objects: DataFrame, records: DataFrame) -> DataFrame:
     # Compare every non-representative member with its representative, record by record.
     others = members.filter(F.col("landed_name") != F.col("_rep")).select("landed_name", "_rep")
     mine = records.join(others, "landed_name").select("landed_name", "_rep", "record_no", "record")
-    theirs = records.select(
+    first = others.select(F.col("_rep").alias("landed_name")).distinct()
+    theirs = records.join(first, "landed_name", "left_semi").select(
         F.col("landed_name").alias("_rep"), "record_no", F.col("record").alias("_rep_record")
     )
     compared = mine.join(theirs, ["_rep", "record_no"], "left")

@@ -23,6 +23,28 @@ def sender_stats(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return rows.groupBy(*group).agg(*moments.measure_aggs(F.col("amount")))
 
 
+def stats_after_withdrawal(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The measures per sender without the rows of ``withdrawn`` objects, whose amounts are counted beside them.
+
+    A sender of withdrawn objects only keeps a row, with a count of 0.
+    """
+    marked = rows.join(withdrawn.select("landed_name", F.lit(True).alias("_withdrawn")), "landed_name", "left")
+    gone = F.col("_withdrawn").isNotNull()
+    return marked.groupBy(SENDER).agg(
+        *moments.measure_aggs(F.when(~gone, F.col("amount"))), F.count(F.when(gone, F.col("amount"))).alias("withdrawn_count")
+    )
+
+
+def stats_with_recovered(rows: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The measures per sender over both kinds of rows, and how many of the amounts were recovered."""
+    both = rows.select(SENDER, "amount", F.lit(False).alias("_recovered")).unionByName(
+        recovered.select(SENDER, "amount", F.lit(True).alias("_recovered"))
+    )
+    return both.groupBy(SENDER).agg(
+        *moments.measure_aggs(F.col("amount")), F.count(F.when(F.col("_recovered"), F.col("amount"))).alias("recovered_count")
+    )
+
+
 def sender_activity_by_day(rows: DataFrame) -> DataFrame:
     """Transactions and amount per UTC day of sending and sender; rows without a time form a NULL day."""
     return rows.groupBy(utc_day(F.col("sent_at")).alias("day"), SENDER).agg(

@@ -13,17 +13,18 @@ def _is(value, pattern: str):
     return value.rlike(r"\A(?:" + pattern + r")\z")
 
 
-def headers(records: DataFrame) -> DataFrame:
+def headers(records: DataFrame, required: list[str] = TRANSACTION_FIELDS) -> DataFrame:
     """``landed_name, header, width, places, readable`` per object with a record 0.
 
-    An object is readable when its header names each transaction column
-    exactly once, in any order and case; ``places`` are their positions.
+    An object is readable when its header names each ``required`` column
+    exactly once, in any order and case; ``places`` are the positions of all
+    transaction columns, 0 for one that it doesn't name.
     """
     first = records.filter(F.col("record_no") == 0).select("landed_name", F.col("record").alias("header"))
     text = rec.strip_one_cr(F.regexp_replace("header", r"\A" + rec.BYTE_ORDER_MARK, ""))
     names = F.transform(rec.split_fields(F.col("_text")), lambda field: F.lower(rec.unquote(field)))
     named = first.withColumn("_text", text).withColumn("_names", names)
-    usual = F.array(*[F.lit(c) for c in TRANSACTION_FIELDS])
+    usual = F.array(*[F.lit(c) for c in required])
     found = F.array_sort(F.filter("_names", lambda name: F.array_contains(usual, name)))
     readable = F.col("_text").rlike(rec.ANY_RECORD) & (found == F.array_sort(usual))
     return named.select(
@@ -45,7 +46,7 @@ def bound_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     valued = split.withColumns({**raw, "_fits": fits})
     good = (
         F.col("_fits")
-        & F.coalesce(_is(F.col("_txn_id"), rec.INTEGER), F.lit(False))
+        & ((F.col("places")[TRANSACTION_FIELDS.index("txn_id")] == 0) | F.coalesce(_is(F.col("_txn_id"), rec.INTEGER), F.lit(False)))
         & F.coalesce(_is(F.col("_amount"), rec.DECIMAL), F.lit(True))
         & F.coalesce(_is(F.col("_sent_at"), rec.TIMESTAMP_TEXT), F.lit(True))
     )
