@@ -85,6 +85,32 @@ def test_similar_documents_of_empty_table(nothing):
     assert jaccard.similar_documents(nothing).count() == 0
 
 
+def test_long_texts_with_a_common_half_are_not_sent_to_be_compared(spark, monkeypatch):
+    """They share many signatures, but differ far too much. Only the two near copies are compared shingle by shingle."""
+    half = " ".join(f"common{i}" for i in range(2000))
+    rows = [(i, half + "".join(f" own{i}at{k}" for k in range(2000)), "", 1, "") for i in range(12)]
+    rows.append((12, rows[11][1] + " changed", "", 1, ""))
+    written, usual = [], jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, name: written.append((name, usual(df, name))) or written[-1][1])
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: min(i, 11) for i in range(13)}
+    assert next(df.count() for name, df in written if name == "meetings") > 100
+    assert sum(df.count() for name, df in written if name == "compared-sets") == 2
+
+
+@pytest.mark.parametrize("similarity", [(80, 100), (30, 100)])
+def test_sketches_never_rule_out_similar_sets(similarity):
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 2**64, n, dtype=np.uint64) for n in (1, 3, 40, 900, 5000)]
+    sets = [np.unique(np.concatenate([s[: len(s) * keep // 100], rng.integers(0, 2**64, more, dtype=np.uint64)])) for s in sets for keep in (100, 90, 60, 30) for more in (1, len(s) // 9)]
+    x, y = np.triu_indices(len(sets), 1)
+    sketches = jaccard.Sketches([jaccard.odd_ranges(s) for s in sets], np.array(list(map(len, sets))), similarity)
+    both = np.array([len(np.intersect1d(sets[a], sets[b])) for a, b in zip(x, y)])
+    union = sketches.sizes[x] + sketches.sizes[y] - both
+    similar = similarity[1] * both >= similarity[0] * union
+    assert similar.any() and sketches.may_be_similar(x, y)[similar].all() and not sketches.may_be_similar(x, y).all()
+
+
 def test_a_common_signature_is_dealt_to_many_tasks(spark):
     placed = spark.range(6000).selectExpr("named_struct('part', 1, 'key', 5L) signature", "id set_id", "id % 2 component_id", "6000L members", "0L one")
     tasks = [r["count"] for r in jaccard.dealt_out(placed, 32).groupBy("task").count().collect()]

@@ -7,8 +7,9 @@ hash of what it has in each part, and sets that are similar meet in at least
 one. Sizes are cut into bands, so that k fits the sets compared: a set signs in
 its own band and, as the smaller partner, in the next one.
 
-Sets that meet are compared exactly, unless counts of their shingles in 256
-ranges of hashes already rule out that they share enough. Each set is first
+Sets that meet are compared exactly, unless a sketch already rules out that they
+share enough: it tells for ranges of hashes whether a set has an odd number of
+shingles there, and sets differ wherever these bits do. Each set is first
 compared with one other, the one that meets others most often; then, within
 each signature, with all sets that are still in another group.
 """
@@ -38,6 +39,9 @@ BLOCK = 512
 SPREAD = 8
 # A task returns so many pairs for each of its sets at most; beyond that, it returns the sets.
 PAIRS_PER_SET = 2
+# So many pairs are looked at together, and so many 64-bit words of their sketches.
+PAIRS = 1 << 18
+SKETCH_WORDS = 1 << 20
 
 
 @cache
@@ -93,29 +97,63 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total).astype(np.int64)[0]) if len(shingles) else 0
 
 
-def counts_by_range(shingles: np.ndarray) -> bytes:
-    """How many shingles of a set are in each of 256 ranges of hashes; 255 stands for any larger count."""
-    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
-
-
-def may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
-    """False where counts by range show that two sets share too little: they share at most the smaller count of each range."""
-    similar, of = similarity
-    most = np.minimum(x, y)
-    at_most = most.sum(-1, dtype=np.int64)
-    return (of * at_most >= similar * (sizes + others - at_most)) | (most.max(-1) == 255)
+def odd_ranges(shingles: np.ndarray) -> bytes:
+    """A bit for each of at least twice as many ranges of hashes as there are shingles: whether an odd number is in it."""
+    bits = max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def halved(sketches: np.ndarray) -> np.ndarray:
+    """Sketches over half as many ranges, each made of two neighbours."""
+    bits = np.unpackbits(sketches.view(np.uint8), axis=1, bitorder="little")
+    return np.packbits(bits[:, ::2] ^ bits[:, 1::2], axis=1, bitorder="little").view(np.uint64)
+
+
+class Sketches:
+    """Sketches of sets, which tell of pairs whether they may be similar."""
+
+    def __init__(self, sketches: list[bytes], sizes: np.ndarray, similarity: tuple[int, int]):
+        self.sizes, self.similarity = sizes.astype(np.int64), similarity
+        self.width = np.array([len(s) // 8 for s in sketches], np.int64)
+        # For each width, the sketches of at least that width, cut down to it, and where each set's is.
+        self.cut: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        wider, owners = None, np.zeros(0, np.int64)
+        for width in 2 ** np.arange(int(self.width.max(initial=1)).bit_length())[::-1]:
+            own = np.flatnonzero(self.width == width)
+            rows = np.frombuffer(b"".join(sketches[k] for k in own), np.uint64).reshape(-1, width)
+            rows = rows if wider is None else np.concatenate([halved(wider), rows])
+            owners = np.concatenate([owners, own])
+            place = np.zeros(len(sketches), np.int64)
+            place[owners] = np.arange(len(owners))
+            self.cut[int(width)], wider = (rows, place), rows if len(rows) else None
+
+    def may_be_similar(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """False for pairs of places whose sets differ in too many shingles."""
+        similar, of = self.similarity
+        total = self.sizes[x] + self.sizes[y]
+        possible = of * np.minimum(self.sizes[x], self.sizes[y]) >= similar * np.maximum(self.sizes[x], self.sizes[y])
+        width = np.minimum(self.width[x], self.width[y])
+        for w in np.unique(width[possible]):
+            rows, place = self.cut[int(w)]
+            at = np.flatnonzero(possible & (width == w))
+            for some in np.array_split(at, len(at) * w // SKETCH_WORDS + 1):
+                apart = np.bitwise_count(rows[place[x[some]]] ^ rows[place[y[some]]]).sum(1, dtype=np.int64)
+                # Sets that differ in d shingles share (total - d) / 2 of (total + d) / 2.
+                possible[some] = of * (total[some] - apart) >= similar * (total[some] + apart)
+        return possible
 
 
 def described(documents: DataFrame, words: int) -> DataFrame:
-    """Each document's number of shingles, the id of its set and the set's counts by range."""
+    """Each document's number of shingles, the id of its set and the set's sketch."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             sets = [shingle_set(text, words) for text in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "set_id": list(map(set_id, sets)), "counts": list(map(counts_by_range, sets))})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": list(map(len, sets)), "set_id": list(map(set_id, sets)), "sketch": list(map(odd_ranges, sets))})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInPandas(describe, "doc_id long, n_shingles long, set_id long, counts binary")
+    return texts.mapInPandas(describe, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
@@ -177,16 +215,16 @@ def meetings(documents: DataFrame, words: int, similarity: tuple[int, int]) -> D
 
 
 def possible(pairs: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Those pairs (a, b) of set ids that their counts by range don't rule out."""
+    """Those pairs (a, b) of set ids that their sketches don't rule out."""
 
     def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                x, y = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(-1, 256) for c in ("x", "y"))
-                yield rows.loc[may_be_similar(x, y, rows["m"].to_numpy(), rows["n"].to_numpy(), similarity), ["a", "b"]]
+                sketches = Sketches([*rows["x"], *rows["y"]], np.concatenate([rows["m"], rows["n"]]), similarity)
+                yield rows.loc[sketches.may_be_similar(np.arange(len(rows)), np.arange(len(rows)) + len(rows)), ["a", "b"]]
 
-    left = classes.select(F.col("set_id").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("m"))
-    right = classes.select(F.col("set_id").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("n"))
+    left = classes.select(F.col("set_id").alias("a"), F.col("sketch").alias("x"), F.col("n_shingles").alias("m"))
+    right = classes.select(F.col("set_id").alias("b"), F.col("sketch").alias("y"), F.col("n_shingles").alias("n"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(screen, "a long, b long")
 
 
@@ -264,6 +302,21 @@ def member_blocks(rows: pd.DataFrame) -> Iterator[np.ndarray]:
             yield at
 
 
+def block_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in ``rows`` of all pairs of sets that share a block, many at a time."""
+    left, right, held = [], [], 0
+    for at in member_blocks(rows):
+        for k in range(len(at) - 1):
+            left.append(np.full(len(at) - k - 1, at[k]))
+            right.append(at[k + 1 :])
+            held += len(right[-1])
+            if held >= PAIRS:
+                yield np.concatenate(left), np.concatenate(right)
+                left, right, held = [], [], 0
+    if held:
+        yield np.concatenate(left), np.concatenate(right)
+
+
 def possible_across(blocks: DataFrame, classes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Sets of different groups in one block that may be similar: task, a, b.
 
@@ -272,34 +325,34 @@ def possible_across(blocks: DataFrame, classes: DataFrame, similarity: tuple[int
     with a partner once, as ``a`` without ``b``.
     """
 
-    def screen(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.reset_index(drop=True)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, 256)
-        sizes, group = rows["n_shingles"].to_numpy(), rows["component_id"].to_numpy()
-        number, ids = pd.factorize(rows["set_id"])
+    def screen(rows: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        ids = sets["met_id"].to_numpy()
+        sketches = Sketches(sets["sketch"].tolist(), sets["n_shingles"].to_numpy(), similarity)
+        number, group = pd.Index(ids).get_indexer(rows["set_id"]), rows["component_id"].to_numpy()
         found, pairs, held = np.zeros(len(ids), bool), [np.zeros((0, 2), np.int64)], 0
-        for at in member_blocks(rows):
-            for k, i in enumerate(at[:-1]):
-                others = at[k + 1 :]
-                others = others[group[others] != group[i]]
-                if held > PAIRS_PER_SET * len(ids):
-                    # A pair of sets that have a partner already needs no look.
-                    others = others[~(found[number[i]] & found[number[others]])]
-                if len(others):
-                    near = number[others[may_be_similar(counts[i], counts[others], sizes[i], sizes[others], similarity)]]
-                    found[near] = True
-                    found[number[i]] |= len(near) > 0
-                    if held <= PAIRS_PER_SET * len(ids):
-                        pairs.append(np.stack([np.full(len(near), number[i]), near], 1))
-                        held += len(near)
-        ids = np.asarray(ids)
+        for x, y in block_pairs(rows):
+            apart = group[x] != group[y]
+            x, y = number[x[apart]], number[y[apart]]
+            if held > PAIRS_PER_SET * len(ids):
+                # A pair of sets that have a partner already needs no look.
+                new = ~(found[x] & found[y])
+                x, y = x[new], y[new]
+            else:
+                x, y = np.divmod(np.unique(np.minimum(x, y) * len(ids) + np.maximum(x, y)), max(len(ids), 1))
+            near = sketches.may_be_similar(x, y)
+            found[x[near]] = found[y[near]] = True
+            if held <= PAIRS_PER_SET * len(ids):
+                pairs.append(np.stack([x[near], y[near]], 1))
+                held += int(near.sum())
+        task = rows["task"].iloc[0] if len(rows) else 0
         if held > PAIRS_PER_SET * len(ids):
-            return pd.DataFrame({"task": rows["task"].iloc[0], "a": ids[found], "b": pd.array([None] * found.sum(), "Int64")})
+            return pd.DataFrame({"task": task, "a": ids[found], "b": pd.array([None] * found.sum(), "Int64")})
         few = np.unique(np.sort(ids[np.concatenate(pairs)], 1), axis=0)
-        return pd.DataFrame({"task": rows["task"].iloc[0], "a": few[:, 0], "b": few[:, 1]})
+        return pd.DataFrame({"task": task, "a": few[:, 0], "b": few[:, 1]})
 
-    rows = blocks.join(classes.select("set_id", "n_shingles", "counts"), "set_id")
-    return stored(rows.groupBy("task").applyInPandas(screen, "task int, a long, b long"), "possible-pairs")
+    met = blocks.select(F.col("task").alias("in_task"), F.col("set_id").alias("met_id")).distinct()
+    sets = met.join(classes.select(F.col("set_id").alias("met_id"), "n_shingles", "sketch"), "met_id")
+    return stored(blocks.groupBy("task").cogroup(sets.groupBy("in_task")).applyInPandas(screen, "task int, a long, b long"), "possible-pairs")
 
 
 def links_across(placed: DataFrame, documents: DataFrame, classes: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
@@ -360,7 +413,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS, similarity: tupl
     Repeated rows each have a row in the result; an empty table has none.
     """
     rows = stored(described(documents, words), "shingle-sets")
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"))
+    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     classes = stored(classes, "equal-sets")
     met = stored(meetings(documents, words, similarity), "meetings")
 
