@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+
+from txnflow.operators import transactions
 from txnflow.plans import statistics
+from tests.conftest import records_df
 
 
 def plan_text(df):
@@ -16,3 +20,21 @@ def test_flagship_plan_stays_in_the_jvm(spark, data_root):
     assert "PushedFilters: [IsNotNull(record_no), GreaterThanOrEqual(record_no,1)" in text
     assert text.count("hashpartitioning(account_sender_name") == 1
     assert "partial_stddev_samp" in text
+
+
+def splits(df):
+    """How many times the plan of ``df`` splits text into fields."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+
+
+def bound(records):
+    return transactions.bound_records(records, transactions.headers(records))
+
+
+@pytest.mark.parametrize("report,most", [
+    (lambda r: transactions.distinct_transactions(bound(r)), 3),
+    (lambda r: transactions.account_flows(transactions.distinct_transactions(bound(r))), 3),
+], ids=["transactions", "account_flows"])
+def test_a_record_is_split_once_whatever_is_asked_of_its_fields(spark, report, most):
+    """Headers are split twice."""
+    assert 0 < splits(report(records_df(spark, {"a": ["txn_id", "1"]}))) <= most
