@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from txnflow.operators import transactions
+from txnflow.operators import stats, transactions, validation
 from txnflow.plans import statistics
 from tests.conftest import records_df
 
@@ -31,10 +31,17 @@ def bound(records):
     return transactions.bound_records(records, transactions.headers(records))
 
 
+def outliers(records):
+    rows = validation.transaction_rows(records)
+    return stats.sender_amount_outliers(rows, stats.sender_stats(rows))
+
+
 @pytest.mark.parametrize("report,most", [
     (lambda r: transactions.distinct_transactions(bound(r)), 3),
     (lambda r: transactions.account_flows(transactions.distinct_transactions(bound(r))), 3),
-], ids=["transactions", "account_flows"])
+    (outliers, 2),
+    (lambda r: stats.sender_amount_quantiles(validation.transaction_rows(r)), 1),
+], ids=["transactions", "account_flows", "outliers", "quantiles"])
 def test_a_record_is_split_once_whatever_is_asked_of_its_fields(spark, report, most):
-    """Headers are split twice."""
+    """Headers are split twice, and outliers read the records twice."""
     assert 0 < splits(report(records_df(spark, {"a": ["txn_id", "1"]}))) <= most

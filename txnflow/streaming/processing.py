@@ -98,9 +98,7 @@ class ObjectStream:
         """Statistics of the epoch's transaction rows; nothing for plain validation."""
 
     def rows(self, records: DataFrame, status: DataFrame) -> DataFrame:
-        processed = status.filter(F.col("status") == schemas.PROCESSED).select("landed_name")
-        parsed = validation.parse_records(records).filter(F.col("well_formed"))
-        return parsed.join(processed, "landed_name", "left_semi")
+        return validation.transaction_rows(records, status)
 
     def run(self, feed_dir: str) -> None:
         drain(read_feed(self.spark, feed_dir, OBJECT_FEED, self.max_files), self.handle, self.checkpoint)
