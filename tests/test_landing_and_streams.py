@@ -118,6 +118,20 @@ def test_split_and_rechunk_laws(spark):
     assert chunks == {"big": (7, 3, 3), "multi": (3, 1, 3)}
 
 
+def test_pieces_are_single_files_under_any_name(spark):
+    """Each folder holds one file and nothing beside it, names come back, and writing again replaces all."""
+    # Made-up names and texts.
+    names = ["a/b=c%2F.csv", "Ünï [1]{x}^?*#:'\"\\\\.csv", "tab\there"]
+    root = new_work_dir(spark, "test-pieces")
+    for last in ("old", "é\r"):
+        objects = {name: [H, "1,x", last] for name in names[last != "old":]}
+        split_objects(records_df(spark, objects), root, 1)
+    folders = [held for held in os.walk(root) if "piece=" in os.path.basename(held[0])]
+    assert len(folders) == 4 and all(len(files) == 1 for _, _, files in folders)
+    back = {(r.landed_name, r.piece): r.value for r in spark.read.text(root, wholetext=True).collect()}
+    assert back == {(n, k): f"{H}\n{text}\n" for n in names[1:] for k, text in ((1, "1,x"), (2, "é\r"))}
+
+
 def test_result_file_round_trip(spark):
     # Made-up sender names with commas, quotes, a line break and padding.
     data = [("a, b", 1.0, 0.1, 2.0, 2), ('say "x"', float("nan"), None, None, 0), ("l1\nl2", 1e300, None, 1e-300, 1),
