@@ -13,6 +13,7 @@ from txnflow import schemas
 from txnflow.functions.csv_record import USUAL_HEADER
 from txnflow.plans.folder_run import FolderRuns
 from txnflow.session import new_work_dir
+from txnflow.sources.folders import folder_records
 from txnflow.sources.records import read_lines, text_records
 from txnflow.streaming.watching import WatchedInbox
 
@@ -165,6 +166,17 @@ def test_folder_run_takes_each_file_once(spark, tmp_path):
     assert runs.pipeline.own_ledger().count() == runs.landing.own_ledger().count() == runs.pipeline.log().count() == 7
 
 
+def test_only_named_files_are_read_and_plans_do_not_list_them(spark, tmp_path):
+    """Names stand for themselves, whatever characters they have, and query plans don't grow with their number."""
+    # Made-up names, of which the first ones would match the others as patterns.
+    named = ["k=1/[ab]*.csv", "k=1/x{1,2}?.csv", "back\\slash %2F+.csv", *(f"many/{i}.csv" for i in range(40))]
+    for path in [*named, "k=1/a1.csv", "k=1/x1y.csv"]:
+        put(tmp_path, path, f"{path}\n")
+    found = folder_records(spark, str(tmp_path), [str(tmp_path / path) for path in named])
+    assert sorted((r.path, r.record_no, r.record) for r in found.collect()) == sorted((path, 0, path) for path in named)
+    assert "many/39.csv" not in found._jdf.queryExecution().toString()
+
+
 def test_run_takes_what_a_stopped_one_had_landed(spark, tmp_path):
     put(tmp_path, "a.csv", FILES["in/a.csv"])
     runs = FolderRuns(spark, str(tmp_path), new_work_dir(spark, "test-stopped"))

@@ -36,7 +36,7 @@ class WatchedInbox(RunningStatsStream):
         arrived = batch.checkpoint(eager=True)
         pass_id = epoch + 1
         plan = self.landing.plan(arrived, before=pass_id, unseen=True).withColumn("route", F.lit("chunk")).checkpoint(eager=True)
-        due = [r["uri"] for r in arrived.join(plan.select("path"), "path", "left_semi").select("uri").collect()]
+        due = [r["full_path"] for r in arrived.join(plan.select("path"), "path", "left_semi").select("full_path").collect()]
         if not due:
             return
         self.landing.land(plan, folders.folder_records(self.spark, self.inbox, due), pass_id)
