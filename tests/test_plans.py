@@ -45,3 +45,11 @@ def outliers(records):
 def test_a_record_is_split_once_whatever_is_asked_of_its_fields(spark, report, most):
     """Headers are split twice, and outliers read the records twice."""
     assert 0 < splits(report(records_df(spark, {"a": ["txn_id", "1"]}))) <= most
+
+
+def test_fields_are_unquoted_by_one_expression(spark):
+    """Unquoting written out for each field makes code that the JVM doesn't compile."""
+    records = records_df(spark, {"a": ["txn_id", "1"]})
+    plan = transactions.distinct_transactions(bound(records))._jdf.queryExecution().optimizedPlan().toString()
+    # The names in headers are mentioned five times, and the fields of records once, not for each of their uses.
+    assert 0 < plan.count("replace(") - plan.count("regexp_replace(") <= 6

@@ -39,9 +39,9 @@ def bound_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     known = headers.filter("readable").select("landed_name", "width", "places")
     data = records.filter(F.col("record_no") >= 1).join(known, "landed_name")
     text = rec.strip_one_cr(F.col("record"))
-    split = data.select("*", rec.split_once(F.when(text.rlike(rec.ANY_RECORD), text)).alias("_fields"))
-    fits = F.coalesce(F.size("_fields") == F.col("width"), F.lit(False))
-    raw = {f"_{c}": F.when(fits, rec.unquote(F.get("_fields", F.col("places")[i] - 1)))
+    split = data.select("*", rec.values_once(F.when(text.rlike(rec.ANY_RECORD), text)).alias("_values"))
+    fits = F.coalesce(F.size("_values") == F.col("width"), F.lit(False))
+    raw = {f"_{c}": F.when(fits, F.get("_values", F.col("places")[i] - 1))
            for i, c in enumerate(TRANSACTION_FIELDS)}
     valued = split.withColumns({**raw, "_fits": fits})
     good = (
