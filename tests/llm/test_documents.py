@@ -146,6 +146,13 @@ def test_language_scores(documents, nothing, texts):
     assert language_model.scored_documents(nothing).count() == 0
 
 
+def test_keys_are_dealt_into_more_parts_for_more_blocks(spark):
+    """Otherwise what one task holds at once would grow with the corpus."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert language_model.key_parts(spark.range(3)) == least
+    assert language_model.key_parts(spark.range(1000 * least)) == 250 * least
+
+
 def test_mix_comes_near_its_targets(spark, nothing):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), rng.choice([None, "a", "b", "c", "c", "c", "c"]), 1, "") for i in range(800)]

@@ -28,6 +28,8 @@ from txnflow.llm.tables import id_remainder, shuffle_parts, stored
 FOLDS = 10
 END = np.array([0x5851F42D4C957F2D], np.uint64)
 BLOCK_TOKENS = 1_000_000
+# Keys are dealt into at least one part for so many blocks, and each part is answered at once.
+BLOCKS_PER_PART = 4
 BASE_COUNT = 0.1
 # The weights are learned from frequencies rounded to this part of a doubling.
 ROUNDED = 8
@@ -98,13 +100,17 @@ class Block:
         return counts
 
 
-def corpus_counts(blocks: DataFrame) -> DataFrame:
+def key_parts(blocks: DataFrame) -> int:
+    """Into how many parts all keys are dealt: more for more blocks, so that a part fits in a task's memory at any size."""
+    return max(shuffle_parts(blocks.sparkSession), -(-blocks.count() // BLOCKS_PER_PART))
+
+
+def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
     """Answers to all blocks' requests: for each block, kind and part the counts in the order asked.
 
     ``total`` counts all training documents, ``own`` those of the last fold
     (for its own blocks only). Each part says once how many words it knows.
     """
-    parts = shuffle_parts(blocks.sparkSession)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -164,9 +170,9 @@ def scored_documents(documents: DataFrame) -> DataFrame:
     each count and each have a row; rows without doc_id count as held out. An
     empty table gives an empty result.
     """
-    parts = shuffle_parts(documents.sparkSession)
     blocks = stored(coded(documents), "coded-documents")
-    answers = stored(corpus_counts(blocks), "corpus-counts")
+    parts = key_parts(blocks)
+    answers = stored(corpus_counts(blocks, parts), "corpus-counts")
     vocabulary = answers.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
 
     def size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
