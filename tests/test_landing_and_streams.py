@@ -10,8 +10,10 @@ from txnflow import schemas
 from txnflow.functions.csv_record import USUAL_HEADER as H
 from txnflow.plans.landing import Landing, rechunk_objects, split_objects
 from txnflow.session import new_work_dir
-from txnflow.sinks.landing import row_records
+from txnflow.sinks.landing import row_records, write_records
 from txnflow.sinks.results import read_result, write_single_csv
+from txnflow.sources import local_objects
+from txnflow.sources.landing import file_record_counts, read_lines
 from txnflow.streaming.feeds import OBJECT_FEED
 from txnflow.streaming.landing import IngestStream
 from txnflow.streaming.processing import RunningStatsStream
@@ -118,6 +120,24 @@ def test_split_and_rechunk_laws(spark):
     assert chunks == {"big": (7, 3, 3), "multi": (3, 1, 3)}
 
 
+def test_local_objects_read_like_text_files(spark, monkeypatch):
+    """Tasks read the lines that Spark's text reader finds, without a list of all files on the driver."""
+    # Made-up texts: a byte-order mark, empty lines, a carriage return, and no text at all.
+    texts = {"a/b=c%2F.csv": ["\ufeffh", "", "é,1\r", "x" * 50, ""], "Ünï [1].csv": [""], "c.csv": ["1", "2"]}
+    root = new_work_dir(spark, "test-local")
+    rows = [("text", n, i, t) for n, held in texts.items() for i, t in enumerate(held)]
+    write_records(spark.createDataFrame(rows, "kind string, landed_name string, record_no long, record string"), f"{root}/b=1", ["kind", "landed_name"])
+    monkeypatch.setattr(local_objects, "BLOCK_BYTES", 7)
+    lines = read_lines(spark, [f"{root}/b=1"])
+    assert not lines.inputFiles()
+    found = {}
+    for r in lines.orderBy("_file", "_block", "_seq").collect():
+        found.setdefault(r.landed_name, []).append(r.value)
+    assert found == {n: [t.removeprefix("\ufeff") for t in held] for n, held in texts.items()}
+    counts = file_record_counts(spark, f"{root}/b=1/kind=text")
+    assert not counts.inputFiles() and {r.landed_name: r.records for r in counts.collect()} == {n: len(t) for n, t in texts.items()}
+
+
 def test_pieces_are_single_files_under_any_name(spark):
     """Each folder holds one file and nothing beside it, names come back, and writing again replaces all."""
     # Made-up names and texts.
