@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import schemas
 from txnflow.functions import paths
@@ -27,16 +23,15 @@ SEEN = T.StructType(
 
 
 def new_paths(listings: DataFrame) -> DataFrame:
-    """The first listing of each path that the stream has not had before; seen paths are keyed state in the checkpoint."""
-
-    def first(key: tuple[str], batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-        # All rows of the path have to be read, also if they don't matter.
-        rows = [row for batch in batches for row in zip(batch["listed_at"], batch["size_bytes"], strict=True)]
-        if not seen.exists:
-            seen.update((True,))
-            yield pd.DataFrame([(key[0], *min(rows))], columns=SEEN.fieldNames())
+    """The first listing of each path that the stream has not had before; seen paths are aggregates in the checkpoint.
 
-    return listings.groupBy("path").applyInPandasWithState(first, SEEN, "seen boolean", "update", GroupStateTimeout.NoTimeout)
+    All rows of a micro-batch have the same current time, so a path is new
+    exactly if its first row and its last one were taken in at one time.
+    """
+    found = listings.withColumn("_taken", F.current_timestamp()).groupBy("path").agg(
+        F.min(F.struct("listed_at", "size_bytes")).alias("_first"), F.min("_taken").alias("_since"), F.max("_taken").alias("_last"))
+    return found.filter(F.col("_since") == F.col("_last")).select(
+        "path", F.col("_first.listed_at").alias("first_listed_at"), "_first.size_bytes")
 
 
 class IngestStream:
