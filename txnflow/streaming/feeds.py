@@ -25,11 +25,15 @@ OBJECT_FEED = T.StructType(
 )
 
 
-def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(feed_dir)
+# A micro-batch takes feed files of so many bytes (at least one file), so its tasks stay small however much has arrived.
+MICRO_BATCH_BYTES = 256 << 20
+
+
+def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, max_files: int | None = None,
+              max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """A feed folder as a stream, whose micro-batches have at most ``max_files`` files, or else ``max_bytes``."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
+    return spark.readStream.schema(schema).option(limit[0], str(limit[1])).parquet(feed_dir)
 
 
 def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
