@@ -264,3 +264,18 @@ def test_texts_just_below_the_limit_make_no_pairs(spark, monkeypatch, pairs_per_
     sizes = [(name.split()[0], df.count()) for name, df in written.items()]
     returned, blocks = (next(n for name, n in sizes if name == wanted) for wanted in ("possible-pairs", "signature-blocks"))
     assert next(n for name, n in sizes if name == "connecting") < returned < blocks
+
+
+@pytest.mark.parametrize("similarity", [(80, 100), (85, 100)])
+def test_sets_have_fewer_signatures_than_shingles(similarity):
+    """Signatures are what is sent between tasks, for every set. Similar sets still share one."""
+    rng = np.random.default_rng(7)
+    sizes, sent = (60, 200, 450, 900, 3000), 0
+    for size in sizes:
+        shingles = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        changed = size * (similarity[1] - similarity[0]) // (2 * similarity[1])
+        near = np.unique(np.concatenate([shingles[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)]))
+        signed = jaccard.signatures(shingles, similarity)
+        sent += len(signed)
+        assert len(np.intersect1d(signed, jaccard.signatures(near, similarity)))
+    assert sent < 0.75 * sum(sizes)

@@ -32,8 +32,6 @@ WORDS = 5
 SIMILARITY = (80, 100)
 # Signatures that a task holds before it sends them on.
 HELD_SIGNATURES = 2_000_000
-# A part with fewer shingles than this is shared by chance too often to sign for a set.
-PART_SHINGLES = 3
 # Sets of one signature are compared in blocks of about so many against as many.
 BLOCK = 512
 SPREAD = 8
@@ -65,10 +63,10 @@ def signatures(shingles: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
     """Signatures of a sorted set in its own size band, and in the next one if a partner can be there.
 
     Similar sets differ in fewer than ``needed`` parts. So a set may leave out
-    small parts while it signs for at least ``needed``: one of those agrees, and
-    having the same shingles it is large enough in the other set as well. A set
-    with too few large parts also signs with another division, down to parts of
-    one shingle.
+    empty parts while it signs for at least ``needed``: one of those agrees, and
+    is not empty in the other set either. There are a fifth more parts than
+    needed, which is enough for nearly all sets; a set with too many empty parts
+    also signs with finer divisions.
     """
     own = band_of(len(shingles), similarity)
     out = []
@@ -76,18 +74,17 @@ def signatures(shingles: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
     similar, of = similarity
     for band in (own, own + 1) if len(shingles) * of // similar > limits[own][0] else (own,):
         needed = limits[band][1]
-        parts, least = needed + needed // 6 + 1, PART_SHINGLES
+        parts = needed + needed // 5 + 1
         while True:
             # Parts are ranges of hashes, so a sorted set has each part in one run.
             number = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
-            large = np.diff(np.append(starts, len(shingles))) >= least
             tag = np.uint64(band) << np.uint64(32) | np.uint64(parts)
-            out.append(mix(np.add.reduceat(mix(shingles), starts) + mix(number[starts] + (tag << np.uint64(20))))[large])
+            out.append(mix(np.add.reduceat(mix(shingles), starts) + mix(number[starts] + (tag << np.uint64(20)))))
             # With so many parts, every shingle signs by itself.
-            if large.sum() >= needed or parts >= 1 << 31:
+            if len(starts) >= needed or parts >= 1 << 31:
                 break
-            parts, least = needed if least > 1 else parts * 2, 1
+            parts *= 2
     return np.concatenate(out)
 
 
