@@ -212,3 +212,16 @@ def test_watched_inbox_is_the_same_at_any_restart(spark, tmp_path):
     epochs = watched.totals.results.epochs()
     watched.poll()
     assert watched.totals.results.epochs() == epochs
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    for k in range(120):
+        (tmp_path / f"{k}.csv").write_text(f"{USUAL_HEADER}\n{k},a,b,1,EUR,,\n")
+    spark.sparkContext.setJobGroup("look-up", "records of many files")
+    records = folder_records(spark, str(tmp_path), [f"file:{tmp_path}/{k}.csv" for k in range(120)])
+    spark.sparkContext.setJobGroup("count", "count of the records")
+    assert records.count() == 240
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)]
+    assert tasks and max(tasks) < 60

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions import paths
 from txnflow.plans.landing import Landing
+from txnflow.session import few_listing_tasks
 from txnflow.sources import folders
 from txnflow.streaming.feeds import drain
 from txnflow.streaming.processing import RunningStatsStream
@@ -49,5 +50,6 @@ class WatchedInbox(RunningStatsStream):
         reader = self.spark.readStream.format("binaryFile").schema(LISTED).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files))
-        drain(folders.landable(self.spark, self.inbox, reader.load(self.inbox)), self.handle, self.checkpoint)
+        with few_listing_tasks(self.spark):
+            drain(folders.landable(self.spark, self.inbox, reader.load(self.inbox)), self.handle, self.checkpoint)
         self.totals.update()
